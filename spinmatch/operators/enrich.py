@@ -88,19 +88,21 @@ def join_artist_info(resolved: DataFrame, artists: DataFrame) -> DataFrame:
     )
 
 
-def enrich_pairs(
-    pairs: DataFrame,
+def attach_blocks(
+    resolved: DataFrame,
     catalog: Catalog,
     features: bool = False,
     artists: bool = False,
 ) -> DataFrame:
-    """Resolve distinct pairs and attach the chosen blocks.
+    """Attach the chosen dimension blocks to resolved pairs (names plus match block).
 
     Columns: the names, the match block, then the feature and artist blocks when
     asked for, then any extra column the pairs carried (such as a play count).
     """
-    extra = [c for c in pairs.columns if c not in NAME_COLUMNS]
-    out = resolve_fallback(pairs, catalog.tracks).drop("attempt")
+    extra = [
+        c for c in resolved.columns if c not in NAME_COLUMNS + MATCH_COLUMNS + ["attempt"]
+    ]
+    out = resolved.drop("attempt")
     if features:
         out = join_audio_features(out, catalog.features)
     if artists:
@@ -108,6 +110,16 @@ def enrich_pairs(
     return out.select(*NAME_COLUMNS, *block_columns(features, artists), *extra)
 
 
+def enrich_pairs(
+    pairs: DataFrame,
+    catalog: Catalog,
+    features: bool = False,
+    artists: bool = False,
+) -> DataFrame:
+    """Resolve distinct pairs against the catalogue and attach the chosen blocks."""
+    return attach_blocks(resolve_fallback(pairs, catalog.tracks), catalog, features, artists)
+
+
 def enrich_tracks(
     plays: DataFrame,
     catalog: Catalog,
