@@ -404,3 +404,11 @@ FROM listen_log l LEFT JOIN resolved r
 WHERE split_part(l.source_file, '/', 1) = 'pooled'
 """
 
+
+
+def ranked_search_match_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Ranked, forgiving resolution of every distinct pair of the log."""
+    from ..operators.ranked import ranked_search_match
+
+    plays = _plays(spark, root)
+    return ranked_search_match(distinct_pairs(plays), Catalog.load(spark, root).tracks)
