@@ -47,10 +47,17 @@ def feature_dimension(features: DataFrame) -> DataFrame:
     """Audio-features dimension: one row per id with a non-empty payload, links dropped.
 
     Repeated payloads of an id are identical copies, so any one serves; the
-    de-duplication hashes on id, the partitioning the join then reuses.
+    smallest is kept, which makes the choice deterministic even if copies
+    differed.  The aggregation hashes on id, the partitioning the join reuses.
     """
     dim = drop_link_columns(drop_empty_payloads(features))
-    return dim.select("id", *FEATURE_COLUMNS).dropDuplicates(["id"])
+    return _one_per_id(dim, FEATURE_COLUMNS)
+
+
+def _one_per_id(dim: DataFrame, cols: list[str]) -> DataFrame:
+    """One row per id: the smallest of its rows, by a partial (map-side) aggregate."""
+    best = F.min(F.struct(*[F.col(c) for c in cols])).alias("_row")
+    return dim.groupBy("id").agg(best).select("id", *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
 def project_artist_info(artists: DataFrame) -> DataFrame:
@@ -60,7 +67,7 @@ def project_artist_info(artists: DataFrame) -> DataFrame:
 
 def artist_dimension(artists: DataFrame) -> DataFrame:
     """Artist dimension unique on id."""
-    return project_artist_info(artists).dropDuplicates(["id"])
+    return _one_per_id(project_artist_info(artists), ["genres", "popularity"])
 
 
 def _left_join_dimension(pairs: DataFrame, key, dim: DataFrame, cols: list[str]) -> DataFrame:

@@ -6,10 +6,11 @@ evidence and adds one more forgiving level, every level an equi-join:
 
 1. the names as given, case-insensitive (``resolve_fallback`` attempt 1),
 2. without apostrophes, 3. without '- ' (attempts 2 and 3),
-4. a normalised key: punctuation and symbols become spaces, runs of white
-   space collapse, outer space is trimmed, and the comparison is accent- and
-   case-insensitive (the UNICODE_CI_AI collation).  This covers U+2019 for an
-   apostrophe, tabs, double quotes, colons and accents.
+4. a normalised key: apostrophes of any form are dropped, other punctuation
+   and symbols become spaces, runs of white space collapse, outer space is
+   trimmed, and the comparison is accent- and case-insensitive (the
+   UNICODE_CI_AI collation).  This covers U+2019 for an apostrophe, tabs,
+   double quotes, colons and accents.
 
 The lowest level with a hit wins; within a level the lowest hit_rank, then the
 lowest track_id.  Pairs found at no level stay MISSING; null names are ERROR.
@@ -29,7 +30,9 @@ NORMALIZED_LEVEL = 4
 
 def normalized_key(name: Column) -> Column:
     """Accent- and case-insensitive key with punctuation, symbols and spacing folded."""
-    spaced = F.regexp_replace(name, r"[\p{P}\p{S}\s]+", " ")
+    # Apostrophe forms: ASCII, right and left single quotes, modifier letter, grave.
+    joined = F.regexp_replace(name, "['\u2019\u2018\u02bc`]", "")
+    spaced = F.regexp_replace(joined, r"[\p{P}\p{S}\s]+", " ")
     return F.collate(F.trim(spaced), "UNICODE_CI_AI")
 
 
