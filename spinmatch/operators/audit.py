@@ -75,7 +75,7 @@ def log_each(df: DataFrame, fmt: str) -> None:
 def match_summary(plays: DataFrame, catalog: Catalog) -> DataFrame:
     """Per person: distinct pairs found, missing and errored (pairs, not plays)."""
     pp = person_pair_counts(plays)
-    statuses = pair_statuses(distinct_pairs(plays), catalog)
+    statuses = pair_statuses(pp.select(*NAME_COLUMNS).distinct(), catalog)
     per = _attach_pair_table(pp, statuses, ["status"])
     return per.groupBy(PERSON).agg(
         F.count_if(F.col("status") == "FOUND").alias("found"),
@@ -136,7 +136,7 @@ def missing_pairs_report(plays: DataFrame, catalog: Catalog) -> DataFrame:
 def enrichment_coverage(plays: DataFrame, catalog: Catalog) -> DataFrame:
     """Per person: plays, matched plays, matched plays lacking features or artist data."""
     pp = person_pair_counts(plays)
-    pairs = enrich_pairs(distinct_pairs(plays), catalog, features=True, artists=True)
+    pairs = enrich_pairs(pp.select(*NAME_COLUMNS).distinct(), catalog, features=True, artists=True)
     per = _attach_pair_table(pp, pairs, ["trackID", "duration_ms", "popularity"])
     matched = is_resolved(F.col("trackID"))
     n = F.col("n_plays")
@@ -203,7 +203,7 @@ def row_conservation(plays: DataFrame, catalog: Catalog) -> DataFrame:
     )
     history = enrich_history(tagged, catalog, features=True, artists=True)
     plays_out = history.groupBy(PERSON).agg(F.count(F.lit(1)).alias("plays_out"))
-    pairs_all = enrich_pairs(distinct_pairs(tagged), catalog, features=True, artists=True)
+    pairs_all = enrich_pairs(pp.select(*NAME_COLUMNS).distinct(), catalog, features=True, artists=True)
     matched = pp.select(PERSON, *NAME_COLUMNS).join(
         pairs_all.select(*[F.col(c).alias(f"_p_{c}") for c in NAME_COLUMNS]),
         F.col(NAME_COLUMNS[0]).eqNullSafe(F.col(f"_p_{NAME_COLUMNS[0]}"))
@@ -265,7 +265,7 @@ def lookup_call_budget(plays: DataFrame, catalog: Catalog) -> DataFrame:
     features are counted from resolved pairs rather than distinct ids.
     """
     pp = person_pair_counts(plays)
-    statuses = pair_statuses(distinct_pairs(plays), catalog)
+    statuses = pair_statuses(pp.select(*NAME_COLUMNS).distinct(), catalog)
     cost = (
         F.when(F.col("trackID") == ERROR, 0)
         .when(F.col("trackID") == MISSING, 3)

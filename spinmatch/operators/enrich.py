@@ -23,6 +23,7 @@ from ..schemas import (
     PERSON,
     block_columns,
 )
+from ..session import checkpoint_dir
 from ..tables import Catalog
 from .resolve import distinct_pairs, is_resolved, resolve_fallback
 from .skew import HOT_SHARE, SPLIT_ROWS, salted_left_join, spread_key
@@ -187,16 +188,24 @@ def enrich_history(
     artists: bool = False,
     hot_share: float = HOT_SHARE,
     split_rows: int = SPLIT_ROWS,
+    materialize_pairs: bool = True,
 ) -> DataFrame:
     """Enrich every play: play columns unchanged, then the match and chosen blocks.
 
-    A ``personID`` column of the input is moved last.  The pair table is
-    computed once for all plays (and all people), with the play count of each
-    pair carried along to split hot pairs in the join back.
+    A ``personID`` column of the input is moved last.  The distinct pairs and
+    their play counts are computed once for all plays (and all people).  With
+    ``materialize_pairs`` that small table is checkpointed to the shared
+    checkpoint folder, so resolution, the hot-pair split and its total read it
+    instead of each re-scanning the plays, and the lineage is cut there.
     """
     counts = distinct_pairs(plays, with_counts=True)
-    pairs = enrich_pairs(counts, catalog, features, artists)
-    joined = join_back_to_plays(plays, pairs, hot_share=hot_share, split_rows=split_rows)
+    if materialize_pairs:
+        checkpoint_dir(plays.sparkSession)
+        counts = counts.checkpoint(eager=True)
+    pairs = enrich_pairs(counts.select(*NAME_COLUMNS), catalog, features, artists)
+    joined = join_back_to_plays(
+        plays, pairs, pair_counts=counts, hot_share=hot_share, split_rows=split_rows
+    )
     play_cols = [c for c in plays.columns if c != PERSON]
     tail = [PERSON] if PERSON in plays.columns else []
     return joined.select(*play_cols, *block_columns(features, artists), *tail)
