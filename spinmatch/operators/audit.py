@@ -72,9 +72,12 @@ def log_each(df: DataFrame, fmt: str) -> None:
     df.foreachPartition(_log_rows(fmt))
 
 
-def match_summary(plays: DataFrame, catalog: Catalog) -> DataFrame:
-    """Per person: distinct pairs found, missing and errored (pairs, not plays)."""
-    pp = person_pair_counts(plays)
+def match_summary(plays: DataFrame, catalog: Catalog, pp: DataFrame | None = None) -> DataFrame:
+    """Per person: distinct pairs found, missing and errored (pairs, not plays).
+
+    ``pp`` may give the (person, pair) counts when the caller already has them.
+    """
+    pp = person_pair_counts(plays) if pp is None else pp
     statuses = pair_statuses(pp.select(*NAME_COLUMNS).distinct(), catalog)
     per = _attach_pair_table(pp, statuses, ["status"])
     return per.groupBy(PERSON).agg(

@@ -189,6 +189,7 @@ def enrich_history(
     hot_share: float = HOT_SHARE,
     split_rows: int = SPLIT_ROWS,
     materialize_pairs: bool = True,
+    pair_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Enrich every play: play columns unchanged, then the match and chosen blocks.
 
@@ -197,9 +198,13 @@ def enrich_history(
     ``materialize_pairs`` that small table is checkpointed to the shared
     checkpoint folder, so resolution, the hot-pair split and its total read it
     instead of each re-scanning the plays, and the lineage is cut there.
+    ``pair_counts`` (names plus ``n_plays``) may be given when the caller has
+    already computed them.
     """
-    counts = distinct_pairs(plays, with_counts=True)
-    if materialize_pairs:
+    counts = pair_counts
+    if counts is None:
+        counts = distinct_pairs(plays, with_counts=True)
+    if materialize_pairs and pair_counts is None:
         checkpoint_dir(plays.sparkSession)
         counts = counts.checkpoint(eager=True)
     pairs = enrich_pairs(counts.select(*NAME_COLUMNS), catalog, features, artists)

@@ -25,7 +25,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from ..functions.names import HISTORY_SUFFIX, base_name, person_id_of
 from ..operators import audit
 from ..operators.enrich import enrich_history
-from ..schemas import MATCH_COLUMNS, PERSON, PLAY_FIELDS, block_columns
+from ..schemas import MATCH_COLUMNS, NAME_COLUMNS, PERSON, PLAY_FIELDS, block_columns
+from ..session import checkpoint_dir
 from ..sources import history, listing, tsv
 from ..tables import Catalog
 
@@ -137,15 +138,26 @@ def enrich_study(
     skipped = skipped_people(plays, outputs)
     warn_skipped(skipped)
     todo = skip_done_people(plays, outputs)
-    enriched = enrich_history(todo, catalog, features, artists)
+    # One pass over the exports gives (person, pair) counts; the pair counts,
+    # the person counts and the summary all come from this small checkpoint.
+    checkpoint_dir(spark)
+    pp = audit.person_pair_counts(todo).checkpoint(eager=True)
+    pair_counts = pp.groupBy(*NAME_COLUMNS).agg(F.sum("n_plays").alias("n_plays"))
+    person_counts = pp.groupBy(PERSON).agg(F.sum("n_plays").alias("n_plays"))
+    enriched = enrich_history(todo, catalog, features, artists, pair_counts=pair_counts)
     columns = _study_columns(features, artists, per_person=True)
     if log_summary:
-        summary = audit.match_summary(todo, catalog)
+        summary = audit.match_summary(todo, catalog, pp=pp)
         audit.log_each(
             summary, "person {personID}: {found} pairs found, {missing} missing, {errors} errors"
         )
     written = tsv.write_per_person(
-        enriched, out_dir, order=["source_file", "file_pos"], columns=columns, on_commit=on_commit
+        enriched,
+        out_dir,
+        order=["source_file", "file_pos"],
+        columns=columns,
+        on_commit=on_commit,
+        person_counts=person_counts,
     )
     return StudyRun(mode, enriched.select(*columns), written, skipped, n_ignored)
 

@@ -14,7 +14,9 @@ other files go through Spark's own text source.
 
 from __future__ import annotations
 
+import fnmatch
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -44,27 +46,70 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def _folders(spark: SparkSession, root: str, folders: list[str] | None) -> list[tuple[str, str]]:
+    """(name, uri) of the folders directly under the export root."""
+    fs, jroot = _hadoop_fs(spark, root)
+    if not fs.exists(jroot):
+        return []
+    out = []
+    for st in fs.listStatus(jroot):
+        if st.isDirectory():
+            name = st.getPath().getName()
+            if folders is None or name in folders:
+                out.append((name, st.getPath().toString()))
+    return out
+
+
+def _hidden_files(spark: SparkSession, folder_uri: str, glob: str) -> list[tuple[str, str]]:
+    """(uri, name) of files whose names start with '_' or '.', which Spark's file index skips."""
+    fs, _ = _hadoop_fs(spark, folder_uri)
+    jvm = spark.sparkContext._jvm
+    out = []
+    for prefix in ("_", "."):
+        found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{folder_uri}/{prefix}*"))
+        for st in found or []:
+            name = st.getPath().getName()
+            if st.isFile() and fnmatch.fnmatchcase(name, glob):
+                out.append((st.getPath().toString(), name))
+    return out
+
+
+def _decoded(path_col):
+    # File-source paths are URL-encoded; a literal '+' must survive the decoding.
+    return F.url_decode(F.replace(path_col, F.lit("+"), F.lit("%2B")))
+
+
+def _direct_children(df: DataFrame, folder: str, path_col: str = "path") -> DataFrame:
+    """Keep files lying directly in ``folder`` and add source_file, folder, file_name."""
+    parts = F.split(F.col(path_col), "/")
+    name = F.element_at(parts, -1)
+    return df.filter(F.element_at(parts, -2) == F.lit(folder)).select(
+        F.col(path_col).alias("path"),
+        F.concat_ws("/", F.lit(folder), name).alias("source_file"),
+        F.lit(folder).alias("folder"),
+        name.alias("file_name"),
+    )
+
+
 def list_export_files(spark: SparkSession, root: str, folders: list[str] | None = None) -> DataFrame:
     """Every file lying directly in a folder of the export root, hidden names included.
 
-    Columns: path (absolute), source_file ('<folder>/<file name>'), folder, file_name.
-    The listing is file-system metadata read by the driver, as Spark's own file
-    index does; file bodies are never read here.
+    Columns: path (absolute), source_file ('<folder>/<file name>'), folder,
+    file_name.  Visible files are listed by Spark's file index (the binaryFile
+    source, whose file contents are not read when not selected); the few
+    hidden names come from a glob.
     """
-    fs, jroot = _hadoop_fs(spark, root)
-    rows = []
-    if fs.exists(jroot):
-        for folder_status in fs.listStatus(jroot):
-            if not folder_status.isDirectory():
-                continue
-            folder = folder_status.getPath().getName()
-            if folders is not None and folder not in folders:
-                continue
-            for st in fs.listStatus(folder_status.getPath()):
-                if st.isFile():
-                    name = st.getPath().getName()
-                    rows.append((st.getPath().toString(), f"{folder}/{name}", folder, name))
-    return spark.createDataFrame(rows, LISTING_SCHEMA)
+    parts = []
+    for folder, uri in _folders(spark, root, folders):
+        listed = spark.read.format("binaryFile").load(uri).select(_decoded(F.col("path")).alias("path"))
+        parts.append(_direct_children(listed, folder))
+        hidden = _hidden_files(spark, uri, "*")
+        if hidden:
+            rows = [(p, f"{folder}/{n}", folder, n) for p, n in hidden]
+            parts.append(spark.createDataFrame(rows, LISTING_SCHEMA))
+    if not parts:
+        return spark.createDataFrame([], LISTING_SCHEMA)
+    return reduce(DataFrame.unionByName, parts)
 
 
 def list_history_files(spark: SparkSession, root: str, suffix: str = HISTORY_SUFFIX) -> DataFrame:
@@ -93,35 +138,40 @@ def _read_hidden(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"source_file": batch["source_file"], "body": bodies})
 
 
-def read_bodies(spark: SparkSession, files: DataFrame) -> DataFrame:
-    """Whole UTF-8 bodies of the listed files: (source_file, body)."""
-    listed = [(r["path"], r["source_file"]) for r in files.select("path", "source_file").collect()]
-    hidden = [(p, s) for p, s in listed if s.split("/")[-1][:1] in ("_", ".")]
-    visible = [p for p, s in listed if s.split("/")[-1][:1] not in ("_", ".")]
+def glob_escape(text: str) -> str:
+    """Escape Hadoop glob metacharacters so ``text`` matches only itself."""
+    return "".join("\\" + c if c in "\\[]{}*?^-," else c for c in text)
+
+
+def read_bodies(spark: SparkSession, root: str, folder: str, glob: str = "*" + HISTORY_SUFFIX) -> DataFrame:
+    """Whole UTF-8 bodies (source_file, body) of the files of ``folder`` matching ``glob``."""
     parts = []
-    if visible:
-        text = spark.read.option("encoding", "UTF-8").text(visible, wholetext=True)
-        # _metadata.file_path is URL-encoded; a literal '+' must survive the decoding.
-        decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-        parts.append(
-            text.select(
-                F.concat_ws(
-                    "/",
-                    F.element_at(F.split(decoded, "/"), -2),
-                    F.element_at(F.split(decoded, "/"), -1),
-                ).alias("source_file"),
-                F.col("value").alias("body"),
-            )
+    for name, uri in _folders(spark, root, [folder]):
+        text = (
+            spark.read.option("encoding", "UTF-8")
+            .option("pathGlobFilter", glob)
+            .text(uri, wholetext=True)
+            .select(_decoded(F.col("_metadata.file_path")).alias("path"), F.col("value").alias("body"))
         )
-    if hidden:
-        paths = spark.createDataFrame(hidden, "path string, source_file string")
-        parts.append(paths.repartition(max(1, min(len(hidden), 64))).mapInPandas(_read_hidden, BODY_SCHEMA))
+        parts.append(_with_source(text, name))
+        hidden = _hidden_files(spark, uri, glob)
+        if hidden:
+            paths = spark.createDataFrame(
+                [(p, f"{name}/{n}") for p, n in hidden], "path string, source_file string"
+            )
+            parts.append(
+                paths.repartition(min(len(hidden), 64)).mapInPandas(_read_hidden, BODY_SCHEMA)
+            )
     if not parts:
         return spark.createDataFrame([], BODY_SCHEMA)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _with_source(text: DataFrame, folder: str) -> DataFrame:
+    parts = F.split(F.col("path"), "/")
+    return text.filter(F.element_at(parts, -2) == F.lit(folder)).select(
+        F.concat_ws("/", F.lit(folder), F.element_at(parts, -1)).alias("source_file"), "body"
+    )
 
 
 def parse_records(
@@ -153,10 +203,11 @@ def read_history(
     ``person`` only files whose person id equals it exactly are read, so 'P1'
     never reads the files of 'P10'.  A malformed file fails the whole read.
     """
-    files = list_history_files(spark, root).filter(F.col("folder") == F.lit(folder))
+    glob = "*" + HISTORY_SUFFIX if person is None else glob_escape(person) + "_*" + HISTORY_SUFFIX
+    bodies = read_bodies(spark, root, folder, glob)
     if person is not None:
-        files = files.filter(person_id_of(F.col("file_name")) == F.lit(person))
-    records = parse_records(read_bodies(spark, files), schema)
+        bodies = bodies.filter(person_id_of(F.substring_index("source_file", "/", -1)) == F.lit(person))
+    records = parse_records(bodies, schema)
     out = records.select(
         "source_file",
         F.substring_index("source_file", "/", -1).alias("file_name"),
@@ -176,8 +227,11 @@ def validate_export_files(spark: SparkSession, root: str, suffix: str = HISTORY_
     n_records is the array length, null when malformed or ignored.
     """
     files = list_export_files(spark, root)
-    json_files = files.filter(F.col("file_name").endswith(suffix))
-    bodies = read_bodies(spark, json_files)
+    bodies = reduce(
+        DataFrame.unionByName,
+        [read_bodies(spark, root, folder, "*" + suffix) for folder, _ in _folders(spark, root, None)],
+        spark.createDataFrame([], BODY_SCHEMA),
+    )
     elements = F.from_json("body", ArrayType(StringType()), {"mode": "PERMISSIVE"})
     checked = bodies.select("source_file", elements.alias("a")).select(
         "source_file",

@@ -19,11 +19,14 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, as_completed
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from ..operators.skew import HOT_SHARE, SPLIT_ROWS, hot_keys
 from ..schemas import PERSON
 
 log = logging.getLogger("spinmatch.tsv")
@@ -31,6 +34,8 @@ log = logging.getLogger("spinmatch.tsv")
 NULL_CELL = "NA"
 ENTRY_SUFFIX = "_hydrated.tsv"
 POOLED_ENTRY = "hydrated.tsv"
+# Entries committed at once; each commit is a rename on the file system.
+COMMIT_THREADS = 16
 
 TSV_WRITE_OPTIONS = {
     "sep": "\t",
@@ -112,26 +117,42 @@ def write_per_person(
     order: list[str] | None = None,
     columns: list[str] | None = None,
     on_commit: Callable[[str], None] | None = None,
+    person_counts: DataFrame | None = None,
+    hot_share: float = HOT_SHARE,
+    split_rows: int = SPLIT_ROWS,
 ) -> list[str]:
     """Write one entry per person of ``df`` into ``out_dir`` and return the people committed.
 
-    Rows are spread over tasks by (personID, first ``order`` column), so no
-    person is bound to one task, and sorted by ``order`` within each task, so a
-    file's records stay together and in order.  ``columns`` are the columns
-    written (all by default); ``order`` columns need not be among them.  Only the people written by this
-    call are touched; an entry that already exists is left as it is.
-    ``on_commit`` is called after each person's entry is in place.
+    Rows go to tasks by person, so a person's entry is usually one part file.
+    A hot person (at least ``hot_share`` of the rows, by ``person_counts`` of
+    (personID, n_plays); computed from ``df`` when not given) is split by a
+    salt from the first ``order`` column, about one task per ``split_rows``
+    rows.  Within each task rows are sorted by ``order``, so a file's records
+    stay together and in order.  ``columns`` are the columns written (all by
+    default); ``order`` columns need not be among them.  Only the people
+    written by this call are touched; an entry that already exists is left as
+    it is.  ``on_commit`` is called after each person's entry is in place.
     """
     spark = df.sparkSession
     order = order or []
     staging = f"{out_dir.rstrip('/')}/_staging-{uuid.uuid4().hex}"
     part = "_entry_person"
     columns = columns or df.columns
+    if person_counts is None:
+        person_counts = df.groupBy(PERSON).agg(F.count(F.lit(1)).alias("n_plays"))
+    hot = F.broadcast(
+        hot_keys(person_counts, [PERSON], "n_plays", hot_share, split_rows)
+        .withColumnRenamed(PERSON, "_hot_person")
+    )
+    spread = F.xxhash64(*[F.col(c) for c in order[:1]]) if order else F.rand(seed=7)
+    salt = F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(F.pmod(spread, F.col("_splits")))
     # The entry column leads the sort, so the writer's required ordering is
     # already met and no second sort can reorder a file's records.
     staged = (
-        df.withColumn(part, F.col(PERSON))
-        .repartition(F.col(part), *[F.col(c) for c in order[:1]])
+        df.join(hot, F.col(PERSON) == F.col("_hot_person"), "left")
+        .withColumn(part, F.col(PERSON))
+        .withColumn("_salt", salt)
+        .repartition(F.col(part), F.col("_salt"))
         .sortWithinPartitions(part, *order)
         .select(*columns, part)
     )
@@ -142,25 +163,37 @@ def write_per_person(
         .csv(staging)
     )
     fs, staging_path, jvm = _fs(spark, staging)
+    prefix = f"{part}="
+    staged_people = [
+        unquote(st.getPath().getName()[len(prefix):])
+        for st in fs.listStatus(staging_path)
+        if st.isDirectory() and st.getPath().getName().startswith(prefix)
+    ]
+
+    def commit(person: str) -> bool:
+        # Each rename is one metadata operation; several run at once.
+        src = jvm.org.apache.hadoop.fs.Path(f"{staging}/{prefix}{quote(person, safe='')}")
+        target = jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/{person}{ENTRY_SUFFIX}")
+        if fs.exists(target):
+            log.warning("entry for %s already exists; left unchanged", person)
+            return False
+        if not fs.rename(src, target):
+            raise OSError(f"could not commit the entry of {person}")
+        return True
+
     committed = []
+    pool = ThreadPoolExecutor(max_workers=COMMIT_THREADS)
     try:
-        for st in fs.listStatus(staging_path):
-            name = st.getPath().getName()
-            if not st.isDirectory() or not name.startswith(f"{part}="):
-                continue
-            person = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName(
-                name.split("=", 1)[1]
-            )
-            target = jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/{person}{ENTRY_SUFFIX}")
-            if fs.exists(target):
-                log.warning("entry for %s already exists; left unchanged", person)
-                continue
-            if not fs.rename(st.getPath(), target):
-                raise OSError(f"could not commit the entry of {person}")
-            committed.append(person)
-            if on_commit is not None:
-                on_commit(person)
+        futures = {pool.submit(commit, p): p for p in staged_people}
+        for done in as_completed(futures):
+            if done.result():
+                committed.append(futures[done])
+                if on_commit is not None:
+                    on_commit(futures[done])
     finally:
+        # On a stop, renames not yet started are dropped; those in flight finish,
+        # so every entry that exists is whole.
+        pool.shutdown(wait=True, cancel_futures=True)
         fs.delete(staging_path, True)
     return committed
 

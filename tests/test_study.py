@@ -78,12 +78,17 @@ def test_study_writes_each_person_once_and_resumes(spark, export_root, scratch,
         committed.append(person)
         raise Stop()
 
+    def finished():
+        return {r.personID for r in study.finished_people(study.list_output_folder(spark, out)).collect()}
+
     with pytest.raises(Stop):
         study.enrich_study(spark, export_root, out, catalog, on_commit=stop_after_one, log_summary=False)
-    assert len(committed) == 1
+    after_stop = finished()
+    assert len(committed) == 1 and set(committed) <= after_stop
+    assert not any(n.startswith("_staging") for n in os.listdir(out))
     second = study.enrich_study(spark, export_root, out, catalog, log_summary=False)
-    assert sorted(committed + second.written) == ["P1", "P10", "P3"]
-    assert {r.personID for r in second.skipped.collect()} == {"P2"} | set(committed)
+    assert set(second.written) == {"P1", "P10", "P3"} - after_stop
+    assert {r.personID for r in second.skipped.collect()} == after_stop
     third = study.enrich_study(spark, export_root, out, catalog, log_summary=False)
     assert third.written == []
     entries = sorted(n for n in os.listdir(out) if not n.startswith("_"))
