@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.names import base_name, person_id_of, top_folder
+from ..operators import audit
 from ..operators.enrich import enrich_history, tag_person
 from ..schemas import PERSON
 from ..sources import listing, tsv
@@ -55,7 +56,12 @@ SELECT folder, NULL, 'pooled' FROM ids GROUP BY folder HAVING count(pid) = 0
 
 
 def ignored_files_report_from_tables(spark: SparkSession, root: str) -> DataFrame:
-    return listing.ignored_files(_paths(spark, root))
+    report = listing.ignored_files(_paths(spark, root))
+    audit.log_each(
+        report.filter("n_ignored > 0"),
+        "folder {folder}: {n_ignored} of {n_json} history files carry no person id and are ignored",
+    )
+    return report
 
 
 IGNORED_FILES_REPORT_SQL = f"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import audit
+from ..session import checkpoint_dir
 from ..tables import Catalog, play_log
 from .catalog_jobs import _HISTORY_ALL_CTE, _RESOLVED_CTE, _person_sql
 
@@ -20,9 +21,17 @@ pp AS (
 )"""
 
 
+def _logged(df: DataFrame, log: callable) -> DataFrame:
+    """Materialise a small report once, log its lines from the executors, return it."""
+    checkpoint_dir(df.sparkSession)
+    saved = df.checkpoint(eager=True)
+    log(saved)
+    return saved
+
+
 def match_summary_from_tables(spark: SparkSession, root: str) -> DataFrame:
     plays, catalog = _inputs(spark, root)
-    return audit.match_summary(plays, catalog)
+    return _logged(audit.match_summary(plays, catalog), log_match_summary)
 
 
 def log_match_summary(summary: DataFrame) -> None:
@@ -89,7 +98,7 @@ FROM o LEFT JOIN j ON o.outcome = j.outcome GROUP BY o.outcome
 
 def missing_pairs_report_from_tables(spark: SparkSession, root: str) -> DataFrame:
     plays, catalog = _inputs(spark, root)
-    return audit.missing_pairs_report(plays, catalog)
+    return _logged(audit.missing_pairs_report(plays, catalog), log_missing_pairs)
 
 
 def log_missing_pairs(report: DataFrame) -> None:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,9 @@ from ..tables import Catalog
 
 log = logging.getLogger("spinmatch.study")
 
+# Threads reading entry names and sizes of a listing.
+LISTING_THREADS = 16
+
 OUTPUT_LISTING_SCHEMA = StructType(
     [StructField("path", StringType()), StructField("bytes", LongType())]
 )
@@ -46,17 +50,27 @@ def finished_people(outputs: DataFrame) -> DataFrame:
     ).select(person.alias(PERSON), "path", "bytes")
 
 
-def list_output_folder(spark: SparkSession, out_dir: str) -> DataFrame:
-    """(path, bytes) of every entry directly in the output folder; none if it is absent."""
+def list_output_folder(spark: SparkSession, out_dir: str, with_bytes: bool = True) -> DataFrame:
+    """(path, bytes) of every entry directly in the output folder; none if it is absent.
+
+    The listing is one file-system call; entry names are read from it in
+    parallel threads, one call each.  Sizes (recursive for folders) cost
+    more and are read only ``with_bytes``; the resume rule needs names only.
+    """
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(out_dir)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     rows = []
     if fs.exists(p):
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            size = fs.getContentSummary(st.getPath()).getLength() if st.isDirectory() else st.getLen()
-            rows.append((name, int(size)))
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(fs.listStatus(p))
+
+        def entry(i: int):
+            path = paths[i]
+            size = fs.getContentSummary(path).getLength() if with_bytes else None
+            return path.getName(), size
+
+        with ThreadPoolExecutor(max_workers=LISTING_THREADS) as pool:
+            rows = list(pool.map(entry, range(len(paths))))
     return spark.createDataFrame(rows, OUTPUT_LISTING_SCHEMA)
 
 
@@ -134,7 +148,7 @@ def enrich_study(
     plays = history.read_history(spark, root, folder)
     plays = plays.withColumn(PERSON, person_id_of(base_name(F.col("source_file"))))
     plays = plays.filter(F.col(PERSON).isNotNull())
-    outputs = list_output_folder(spark, out_dir)
+    outputs = list_output_folder(spark, out_dir, with_bytes=False)
     skipped = skipped_people(plays, outputs)
     warn_skipped(skipped)
     todo = skip_done_people(plays, outputs)
