@@ -74,9 +74,20 @@ def list_output_folder(spark: SparkSession, out_dir: str, with_bytes: bool = Tru
     return spark.createDataFrame(rows, OUTPUT_LISTING_SCHEMA)
 
 
+# Finished people broadcast to the anti-join when no more than this many.
+MAX_BROADCAST_PEOPLE = 1_000_000
+
+
 def skip_done_people(plays: DataFrame, outputs: DataFrame) -> DataFrame:
-    """Plays of people without a finished entry; plays must carry personID."""
+    """Plays of people without a finished entry; plays must carry personID.
+
+    The finished set is broadcast when its size, counted first, is at most
+    ``MAX_BROADCAST_PEOPLE``; a larger set joins by shuffle, where adaptive
+    execution splits a hot person's partition.
+    """
     done = finished_people(outputs).select(PERSON)
+    if done.count() <= MAX_BROADCAST_PEOPLE:
+        done = F.broadcast(done)
     return plays.join(done, PERSON, "left_anti").select(*plays.columns)
 
 

@@ -25,7 +25,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Catalog:
-    """The reference data a play log is resolved against.
+    """The catalogue a play log is resolved against.
 
     tracks:   one row per search hit (track_id, track_name, artist_id, artist_name, hit_rank)
     features: audio-features payloads, possibly empty or repeated
