@@ -25,12 +25,6 @@ log = logging.getLogger("spinmatch.audit")
 OUTCOMES = ["attempt_1", "attempt_2", "attempt_3", MISSING, ERROR]
 
 
-def null_safe_names(left: DataFrame, right: DataFrame):
-    return left[NAME_COLUMNS[0]].eqNullSafe(right[NAME_COLUMNS[0]]) & left[
-        NAME_COLUMNS[1]
-    ].eqNullSafe(right[NAME_COLUMNS[1]])
-
-
 def person_pair_counts(plays: DataFrame) -> DataFrame:
     """(personID, artistName, trackName, n_plays), personID from the file name."""
     tagged = plays if PERSON in plays.columns else tag_person(plays)

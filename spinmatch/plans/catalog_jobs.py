@@ -412,3 +412,20 @@ def ranked_search_match_from_tables(spark: SparkSession, root: str) -> DataFrame
 
     plays = _plays(spark, root)
     return ranked_search_match(distinct_pairs(plays), Catalog.load(spark, root).tracks)
+
+
+def enrich_tracks_nested_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct pairs with artist attributes and the audio-features payload nested."""
+    from ..operators.enrich import enrich_tracks_nested
+
+    return enrich_tracks_nested(_plays(spark, root), Catalog.load(spark, root))
+
+
+ENRICH_TRACKS_NESTED_SQL = f"""
+WITH {_ENRICHED_ALL_CTE}
+SELECT artistName, trackName, trackID, returned_artist, artistID, returned_track,
+       genres AS artist_genres, popularity AS artist_pop,
+       CASE WHEN {' OR '.join(c + ' IS NOT NULL' for c in FEATURE_COLUMNS)}
+            THEN struct_pack({', '.join(c + ' := ' + c for c in FEATURE_COLUMNS)}) END AS audio_features
+FROM enriched
+"""

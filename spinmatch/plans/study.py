@@ -26,7 +26,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from ..functions.names import HISTORY_SUFFIX, base_name, person_id_of
 from ..operators import audit
 from ..operators.enrich import enrich_history
-from ..schemas import MATCH_COLUMNS, NAME_COLUMNS, PERSON, PLAY_FIELDS, block_columns
+from ..schemas import NAME_COLUMNS, PERSON, PLAY_FIELDS, block_columns
 from ..session import checkpoint_dir
 from ..sources import history, listing, tsv
 from ..tables import Catalog
@@ -176,10 +176,12 @@ def enrich_study(
         audit.log_each(
             summary, "person {personID}: {found} pairs found, {missing} missing, {errors} errors"
         )
+    # Files are written in the order ordered_history numbers them.
+    enriched = enriched.withColumn("_file_bucket", listing.file_order_bucket(F.col("source_file")))
     written = tsv.write_per_person(
         enriched,
         out_dir,
-        order=["source_file", "file_pos"],
+        order=["_file_bucket", "source_file", "file_pos"],
         columns=columns,
         on_commit=on_commit,
         person_counts=person_counts,
@@ -187,6 +189,7 @@ def enrich_study(
     return StudyRun(mode, enriched.select(*columns), written, skipped, n_ignored)
 
 
+
 def enrich_person(
     spark: SparkSession,
     root: str,
@@ -208,7 +211,6 @@ def enrich_person(
 
 
 __all__ = [
-    "MATCH_COLUMNS",
     "StudyRun",
     "enrich_person",
     "enrich_study",

@@ -122,3 +122,33 @@ def test_pooled_folder_replaces_its_output(spark, scratch, catalog):
     assert run.mode == "pooled" and "personID" not in run.rows.columns
     back = tsv.read_tsv(spark, os.path.join(out, "hydrated.tsv"), run.rows.schema).collect()
     assert len(back) == 1 and back[0].trackID == "t1"
+
+
+def test_written_order_follows_ordered_history(spark, scratch, catalog):
+    import csv
+    import glob
+
+    from spinmatch.operators.enrich import tag_person
+    from spinmatch.sources import history
+    from spinmatch.sources.listing import ordered_history
+
+    root = os.path.join(scratch, "order-export")
+    n = 0
+    # Made-up exports: one person, several files, msPlayed numbers each record.
+    for f in range(6):
+        recs = []
+        for _ in range(3 + f):
+            n += 1
+            recs.append({"endTime": "2023-01-01 10:00", "artistName": "Band", "trackName": "Song", "msPlayed": n})
+        _write(root, f"main/P5_StreamingHistory_music_{f}.json", recs)
+    out = os.path.join(scratch, "order-out")
+    study.enrich_study(spark, root, out, catalog, log_summary=False)
+    parts = sorted(glob.glob(os.path.join(out, "P5_hydrated.tsv", "part-*")))
+    written = []
+    for part in parts:
+        with open(part, encoding="utf-8") as fh:
+            written += [int(r["msPlayed"]) for r in csv.DictReader(fh, delimiter="\t")]
+    plays = tag_person(history.read_history(spark, root, "main"))
+    seq = {(r.source_file, r.file_pos): r.seq for r in ordered_history(plays).collect()}
+    by_seq = sorted(plays.collect(), key=lambda r: seq[(r.source_file, r.file_pos)])
+    assert written == [r.msPlayed for r in by_seq]
