@@ -152,3 +152,26 @@ def test_written_order_follows_ordered_history(spark, scratch, catalog):
     seq = {(r.source_file, r.file_pos): r.seq for r in ordered_history(plays).collect()}
     by_seq = sorted(plays.collect(), key=lambda r: seq[(r.source_file, r.file_pos)])
     assert written == [r.msPlayed for r in by_seq]
+
+
+def test_hot_person_is_written_by_several_tasks(spark, scratch):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    # Made-up rows: P1 holds most of them.
+    rows = [("P1", f"f{i % 40}", i) for i in range(4000)] + [("P2", "g", i) for i in range(10)]
+    df = spark.createDataFrame(rows, StructType([
+        StructField("personID", StringType()), StructField("source_file", StringType()),
+        StructField("file_pos", LongType())]))
+    out = os.path.join(scratch, "hot-out")
+    # Small test data would otherwise be coalesced into one task.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        written = tsv.write_per_person(df, out, order=["source_file", "file_pos"], hot_share=0.1, split_rows=500)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(written) == ["P1", "P2"]
+    parts = [n for n in os.listdir(os.path.join(out, "P1_hydrated.tsv")) if n.startswith("part-")]
+    assert len(parts) > 1
+    back = spark.read.options(**tsv.TSV_READ_OPTIONS).schema(df.schema).csv(os.path.join(out, "P1_hydrated.tsv"))
+    assert back.count() == 4000
+    assert len([n for n in os.listdir(os.path.join(out, "P2_hydrated.tsv")) if n.startswith("part-")]) == 1
