@@ -18,7 +18,6 @@ from ..schemas import ERROR, MISSING, NAME_COLUMNS, PERSON, SENTINELS
 from ..tables import Catalog
 from .enrich import enrich_history, enrich_pairs, tag_person
 from .resolve import distinct_pairs, is_resolved, outcome, resolve_fallback
-from .skew import salted_left_join
 
 log = logging.getLogger("spinmatch.audit")
 
@@ -45,12 +44,17 @@ def pair_statuses(pairs: DataFrame, catalog: Catalog) -> DataFrame:
 def _attach_pair_table(pp: DataFrame, pair_table: DataFrame, cols: list[str]) -> DataFrame:
     """Join (person, pair) rows to one row per pair, names compared null-safely.
 
-    A pair played by very many people is split with the salted join, so no
-    task receives all of its (person, pair) rows.
+    ``pp`` is already aggregated, so a pair has at most one row per person:
+    the largest key holds as many rows as there are people, not plays, and a
+    plain shuffle join (with adaptive skew splitting) suffices.
     """
-    counts = pp.groupBy(*NAME_COLUMNS).agg(F.count(F.lit(1)).alias("n_plays"))
-    right = pair_table.select(*NAME_COLUMNS, *cols)
-    return salted_left_join(pp, right, NAME_COLUMNS, counts, "n_plays", [PERSON])
+    right = pair_table.select(
+        *[F.col(c).alias(f"_p_{c}") for c in NAME_COLUMNS], *cols
+    )
+    cond = F.col(NAME_COLUMNS[0]).eqNullSafe(F.col(f"_p_{NAME_COLUMNS[0]}")) & F.col(
+        NAME_COLUMNS[1]
+    ).eqNullSafe(F.col(f"_p_{NAME_COLUMNS[1]}"))
+    return pp.join(right, cond, "left").drop(*[f"_p_{c}" for c in NAME_COLUMNS])
 
 
 def _log_rows(fmt: str):
