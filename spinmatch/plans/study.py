@@ -160,13 +160,15 @@ def enrich_study(
     plays = plays.withColumn(PERSON, person_id_of(base_name(F.col("source_file"))))
     plays = plays.filter(F.col(PERSON).isNotNull())
     outputs = list_output_folder(spark, out_dir, with_bytes=False)
-    skipped = skipped_people(plays, outputs)
+    # One pass over the exports gives (person, pair) counts.  The skipped
+    # people, the pair and person counts of the remaining work and the summary
+    # all come from this small checkpoint instead of re-reading the exports.
+    checkpoint_dir(spark)
+    pp_all = audit.person_pair_counts(plays).checkpoint(eager=True)
+    skipped = skipped_people(pp_all, outputs)
     warn_skipped(skipped)
     todo = skip_done_people(plays, outputs)
-    # One pass over the exports gives (person, pair) counts; the pair counts,
-    # the person counts and the summary all come from this small checkpoint.
-    checkpoint_dir(spark)
-    pp = audit.person_pair_counts(todo).checkpoint(eager=True)
+    pp = skip_done_people(pp_all, outputs)
     pair_counts = pp.groupBy(*NAME_COLUMNS).agg(F.sum("n_plays").alias("n_plays"))
     person_counts = pp.groupBy(PERSON).agg(F.sum("n_plays").alias("n_plays"))
     enriched = enrich_history(todo, catalog, features, artists, pair_counts=pair_counts)
