@@ -91,15 +91,6 @@ def person_file_inventory_from_tables(spark: SparkSession, root: str) -> DataFra
     return listing.person_inventory(log_counts.unionByName(listing.array_lengths(extra)))
 
 
-# Extra bodies are parsed by the test harness, which states their record
-# counts; DuckDB has no lenient JSON-array length, so the SQL covers the log.
-PERSON_FILE_INVENTORY_LOG_SQL = f"""
-SELECT {_person_sql('source_file')} AS personID, count(DISTINCT source_file) AS n_files,
-       count(*) AS n_records
-FROM listen_log GROUP BY 1 HAVING personID IS NOT NULL
-"""
-
-
 def union_histories_from_tables(spark: SparkSession, root: str) -> DataFrame:
     log = play_log(spark, root)
     extra = listing.parsed_extra_records(read_table(spark, root, EXTRA_FILES), ["main", "pooled"])
@@ -187,3 +178,44 @@ SELECT source_file, file_pos,
        coalesce('[' || array_to_string(list_transform(genres, lambda x: '''' || replace(replace(x, '\\', '\\\\'), '''', '\\''') || ''''), ', ') || ']', 'NA') AS genres_cell
 FROM history
 """
+
+
+# A body is usable when it parses as a JSON array (of objects, for records).
+_ARRAY_BODY = "try(json_type(body)) = 'ARRAY'"
+_OBJECTS_ONLY = (
+    "coalesce(try(list_bool_and(list_transform(json_extract(body, '$[*]'), "
+    "lambda x: json_type(x) = 'OBJECT'))), true)"
+)
+
+PERSON_FILE_INVENTORY_SQL = f"""
+WITH f AS (
+  SELECT source_file, count(*) AS n FROM listen_log GROUP BY source_file
+  UNION ALL
+  SELECT source_file, try(json_array_length(body)) FROM extra_files
+  WHERE split_part(source_file, '/', 1) = 'main' AND source_file LIKE '%.json' AND {_ARRAY_BODY}
+),
+g AS (SELECT source_file, sum(n) AS n FROM f GROUP BY source_file),
+t AS (SELECT *, {_person_sql('source_file')} AS personID FROM g)
+SELECT personID, count(*) AS n_files, sum(n)::BIGINT AS n_records
+FROM t WHERE personID IS NOT NULL GROUP BY personID
+"""
+
+_RECORD_TYPE = (
+    '[{"endTime":"VARCHAR","artistName":"VARCHAR","trackName":"VARCHAR",'
+    '"msPlayed":"BIGINT","episodeName":"VARCHAR"}]'
+)
+
+UNION_HISTORIES_SQL = f"""
+WITH p AS (
+  SELECT source_file, try(from_json(body, '{_RECORD_TYPE}')) AS a FROM extra_files
+  WHERE split_part(source_file, '/', 1) IN ('main', 'pooled') AND source_file LIKE '%.json'
+    AND {_ARRAY_BODY} AND {_OBJECTS_ONLY}
+),
+e AS (
+  SELECT source_file, CAST(generate_subscripts(a, 1) - 1 AS INTEGER) AS file_pos, unnest(a) AS r FROM p
+)
+SELECT source_file, file_pos, endTime, artistName, trackName, msPlayed, CAST(NULL AS VARCHAR) AS episodeName
+FROM listen_log
+UNION ALL
+SELECT source_file, file_pos, r.endTime, r.artistName, r.trackName, r.msPlayed, r.episodeName FROM e
+"""
