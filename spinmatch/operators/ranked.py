@@ -81,3 +81,23 @@ def ranked_search_match(pairs: DataFrame, tracks: DataFrame) -> DataFrame:
         level.cast("int").alias("match_level"),
         F.element_at(rules, level.cast("int")).alias("match_rule"),
     )
+
+
+def match_level_counts(plays: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Plays and distinct pairs per ranked match rule, MISSING and ERROR included.
+
+    Shows how much each forgiving level adds over exact matching.  Plays are
+    reduced to pair counts first; only that table meets the catalogue.
+    """
+    counts = plays.groupBy(*NAME_COLUMNS).agg(F.count(F.lit(1)).alias("n_plays"))
+    ranked = ranked_search_match(counts.select(*NAME_COLUMNS), tracks)
+    keyed = counts.select(*[F.col(c).alias(f"_c_{c}") for c in NAME_COLUMNS], "n_plays")
+    cond = F.col(NAME_COLUMNS[0]).eqNullSafe(F.col(f"_c_{NAME_COLUMNS[0]}")) & F.col(
+        NAME_COLUMNS[1]
+    ).eqNullSafe(F.col(f"_c_{NAME_COLUMNS[1]}"))
+    rule = F.coalesce(F.col("match_rule"), F.col("trackID"))
+    joined = ranked.join(keyed, cond)
+    return joined.groupBy(rule.alias("rule")).agg(
+        F.sum("n_plays").cast("bigint").alias("n_plays"),
+        F.count(F.lit(1)).alias("n_pairs"),
+    )

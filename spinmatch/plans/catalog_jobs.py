@@ -429,3 +429,10 @@ SELECT artistName, trackName, trackID, returned_artist, artistID, returned_track
             THEN struct_pack({', '.join(c + ' := ' + c for c in FEATURE_COLUMNS)}) END AS audio_features
 FROM enriched
 """
+
+
+def match_level_counts_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Plays and pairs per ranked match rule over the whole log."""
+    from ..operators.ranked import match_level_counts
+
+    return match_level_counts(_plays(spark, root), Catalog.load(spark, root).tracks)

@@ -116,3 +116,14 @@ def test_stream_equals_batch_after_restart(spark, small_root, scratch):
     assert streamed.count() == log.count()
     assert streamed.select(cols).exceptAll(batch.select(cols)).count() == 0
     assert batch.select(cols).exceptAll(streamed.select(cols)).count() == 0
+
+
+def test_match_level_counts_cover_every_play(spark, small_root):
+    from spinmatch.operators.ranked import match_level_counts
+
+    plays = spark.read.parquet(f"{small_root}/listen_log.parquet")
+    rows = {r.rule: r for r in match_level_counts(plays, Catalog.load(spark, small_root).tracks).collect()}
+    assert sum(r.n_plays for r in rows.values()) == plays.count()
+    assert sum(r.n_pairs for r in rows.values()) == distinct_pairs(plays).count()
+    exact = resolve_fallback(distinct_pairs(plays), Catalog.load(spark, small_root).tracks)
+    assert rows["exact"].n_pairs == exact.filter("attempt = 1").count()
