@@ -19,7 +19,7 @@ from ..tables import Catalog
 from .enrich import enrich_history, enrich_pairs, tag_person
 from .resolve import distinct_pairs, is_resolved, outcome, resolve_fallback
 
-log = logging.getLogger("spinmatch.audit")
+LOGGER = "spinmatch.audit"
 
 OUTCOMES = ["attempt_1", "attempt_2", "attempt_3", MISSING, ERROR]
 
@@ -59,7 +59,7 @@ def _attach_pair_table(pp: DataFrame, pair_table: DataFrame, cols: list[str]) ->
 
 def _log_rows(fmt: str):
     def run(rows):
-        logger = logging.getLogger("spinmatch.audit")
+        logger = logging.getLogger(LOGGER)
         for r in rows:
             logger.warning(fmt.format(**r.asDict()))
 

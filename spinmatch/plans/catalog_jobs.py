@@ -16,6 +16,7 @@ from ..operators.enrich import (
     drop_link_columns,
     enrich_history,
     enrich_tracks,
+    enrich_tracks_nested,
     feature_dimension,
     join_artist_info,
     join_audio_features,
@@ -23,7 +24,9 @@ from ..operators.enrich import (
     project_artist_info,
     tag_person,
 )
+from ..operators.ranked import match_level_counts, ranked_search_match
 from ..operators.resolve import (
+    distinct_pairs,
     fallback_names,
     filter_resolved,
     match_status,
@@ -32,11 +35,10 @@ from ..operators.resolve import (
     resolve_fallback,
     search_queries,
     top1_hit,
-    distinct_pairs,
 )
-from ..schemas import FEATURE_COLUMNS, LINK_COLUMNS, PERSON
-from ..tables import Catalog, play_log, read_table, TRACK_FEATURES, ARTIST_CATALOG
 from ..functions.names import top_folder
+from ..schemas import FEATURE_COLUMNS, LINK_COLUMNS, PERSON
+from ..tables import ARTIST_CATALOG, TRACK_FEATURES, Catalog, play_log, read_table
 
 
 def _plays(spark: SparkSession, root: str) -> DataFrame:
@@ -408,16 +410,12 @@ WHERE split_part(l.source_file, '/', 1) = 'pooled'
 
 def ranked_search_match_from_tables(spark: SparkSession, root: str) -> DataFrame:
     """Ranked, forgiving resolution of every distinct pair of the log."""
-    from ..operators.ranked import ranked_search_match
-
     plays = _plays(spark, root)
     return ranked_search_match(distinct_pairs(plays), Catalog.load(spark, root).tracks)
 
 
 def enrich_tracks_nested_from_tables(spark: SparkSession, root: str) -> DataFrame:
     """Distinct pairs with artist attributes and the audio-features payload nested."""
-    from ..operators.enrich import enrich_tracks_nested
-
     return enrich_tracks_nested(_plays(spark, root), Catalog.load(spark, root))
 
 
@@ -433,6 +431,4 @@ FROM enriched
 
 def match_level_counts_from_tables(spark: SparkSession, root: str) -> DataFrame:
     """Plays and pairs per ranked match rule over the whole log."""
-    from ..operators.ranked import match_level_counts
-
     return match_level_counts(_plays(spark, root), Catalog.load(spark, root).tracks)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import audit
@@ -21,7 +23,7 @@ pp AS (
 )"""
 
 
-def _logged(df: DataFrame, log: callable) -> DataFrame:
+def _logged(df: DataFrame, log: Callable[[DataFrame], None]) -> DataFrame:
     """Materialise a small report once, log its lines from the executors, return it."""
     checkpoint_dir(df.sparkSession)
     saved = df.checkpoint(eager=True)

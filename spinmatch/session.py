@@ -38,10 +38,3 @@ def checkpoint_dir(spark: SparkSession) -> str:
     folder = tempfile.mkdtemp(prefix="spinmatch-ckpt-")
     sc.setCheckpointDir(folder)
     return folder
-
-
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new path under the checkpoint folder for an intermediate table of this run."""
-    import uuid
-
-    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"

@@ -67,3 +67,18 @@ def test_null_names_keep_their_error_row(spark, small_root):
 
     out = join_back_to_plays(plays, enrich_pairs(pairs, catalog))
     assert sorted(r.trackID for r in out.collect()) == ["ERROR", "ERROR", "ERROR"]
+
+
+def test_results_do_not_depend_on_partitioning(spark, small_root):
+    catalog = Catalog.load(spark, small_root)
+    plays = spark.read.parquet(f"{small_root}/listen_log.parquet")
+    cols = ["source_file", "file_pos", "trackID", "duration_ms", "genres", "popularity"]
+    runs = []
+    for n in ("1", "13"):
+        spark.conf.set("spark.sql.shuffle.partitions", n)
+        try:
+            out = enrich_history(plays.repartition(int(n)), catalog, True, True, hot_share=0.01, split_rows=10)
+            runs.append(sorted((tuple(r) for r in out.select(cols).collect()), key=repr))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert runs[0] == runs[1]
