@@ -75,7 +75,7 @@ def _hidden_files(spark: SparkSession, folder_uri: str, glob: str) -> list[tuple
 
 
 def _decoded(path_col):
-    # File-source paths are URL-encoded; a literal '+' must survive the decoding.
+    # _metadata.file_path is URL-encoded; a literal '+' must survive the decoding.
     return F.url_decode(F.replace(path_col, F.lit("+"), F.lit("%2B")))
 
 
@@ -101,7 +101,8 @@ def list_export_files(spark: SparkSession, root: str, folders: list[str] | None
     """
     parts = []
     for folder, uri in _folders(spark, root, folders):
-        listed = spark.read.format("binaryFile").load(uri).select(_decoded(F.col("path")).alias("path"))
+        # binaryFile gives paths as they are; only _metadata.file_path is URL-encoded.
+        listed = spark.read.format("binaryFile").load(uri).select("path")
         parts.append(_direct_children(listed, folder))
         hidden = _hidden_files(spark, uri, "*")
         if hidden:

@@ -87,3 +87,13 @@ def test_folder_modes_and_ignored_counts(spark, export_root):
     assert report["main"].n_ignored == 2
     people = {(r.folder, r.personID) for r in listing.distinct_people(files).collect()}
     assert ("main", "P10") in people and ("incoming", "P4") in people
+
+
+def test_names_with_spaces_plus_and_percent_survive(spark, scratch):
+    # Made-up export file names with characters that paths encode.
+    name = "P5_Streaming History+x %41_music_0.json"
+    _write(scratch, f"main/{name}", [_rec("2023-01-01 10:00", "A", "x", 1)])
+    listed = {r.file_name for r in history.list_history_files(spark, scratch).collect()}
+    assert listed == {name}
+    read = history.read_history(spark, scratch, "main").collect()
+    assert [r.file_name for r in read] == [name]
