@@ -175,3 +175,23 @@ def test_hot_person_is_written_by_several_tasks(spark, scratch):
     back = spark.read.options(**tsv.TSV_READ_OPTIONS).schema(df.schema).csv(os.path.join(out, "P1_hydrated.tsv"))
     assert back.count() == 4000
     assert len([n for n in os.listdir(os.path.join(out, "P2_hydrated.tsv")) if n.startswith("part-")]) == 1
+
+
+def test_command_line_runs_a_study(spark, export_root, scratch, capsys):
+    from spinmatch.__main__ import main
+
+    out = os.path.join(scratch, "cli-out")
+    catalogue = os.path.join(scratch, "catalogue")
+    # Made-up catalogue tables for the test.
+    spark.createDataFrame(
+        [("t1", "Song", "a1", "Band", 1)],
+        "track_id string, track_name string, artist_id string, artist_name string, hit_rank bigint",
+    ).write.parquet(os.path.join(catalogue, "track_catalog.parquet"))
+    spark.createDataFrame([("t1", 0.5)], "id string, danceability double").write.parquet(
+        os.path.join(catalogue, "track_features.parquet"))
+    spark.createDataFrame([("a1", ["rock"], 5)], "id string, genres array<string>, popularity int").write.parquet(
+        os.path.join(catalogue, "artist_catalog.parquet"))
+    main(["--export", export_root, "--output", out, "--catalog", catalogue, "--no-features"])
+    assert "mode=per_person written=4" in capsys.readouterr().out
+    assert sorted(n for n in os.listdir(out) if not n.startswith("_")) == [
+        "P10_hydrated.tsv", "P1_hydrated.tsv", "P2_hydrated.tsv", "P3_hydrated.tsv"]
