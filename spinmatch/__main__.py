@@ -1,11 +1,11 @@
 """Command line: enrich a study folder against catalogue tables.
 
-    spark-submit --py-files spinmatch.zip -m spinmatch \\
-        --export hdfs:///study/export --output hdfs:///study/output \\
+    python -m spinmatch --export hdfs:///study/export --output hdfs:///study/output \\
         --catalog hdfs:///music/catalogue [--folder main] [--no-features] [--no-artists]
 
-The session comes from spark-submit; ``spark.checkpoint.dir`` must name a
-folder shared by the cluster.  The run picks per-person or pooled mode from
+The session is built from the Spark defaults (spark-defaults.conf or
+PYSPARK_SUBMIT_ARGS); ``spark.checkpoint.dir`` must name a folder shared by
+the cluster.  The run picks per-person or pooled mode from
 the folder's file names, skips people whose entry exists, and prints one
 summary line.
 """
