@@ -14,6 +14,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .._shipping import ship_by_value
 from ..schemas import ERROR, MISSING, NAME_COLUMNS, PERSON, SENTINELS
 from ..tables import Catalog
 from .enrich import enrich_history, enrich_pairs, tag_person
@@ -21,6 +22,8 @@ from .resolve import distinct_pairs, is_resolved, outcome, resolve_fallback
 
 LOGGER = "spinmatch.audit"
 
+ship_by_value(__name__)
+
 OUTCOMES = ["attempt_1", "attempt_2", "attempt_3", MISSING, ERROR]
 
 

@@ -23,9 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from .._shipping import ship_by_value
 from ..functions.names import HISTORY_SUFFIX, person_id_of
 from ..schemas import PERSON, PLAY_RECORD_SCHEMA_WITH_EPISODE
 
+ship_by_value(__name__)
+
 LISTING_SCHEMA = StructType(
     [
         StructField("path", StringType()),
