@@ -16,6 +16,14 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings read only when the session starts: pass them to the builder or to
+# spark-submit.  The cleaner removes a run's checkpoints (pair counts, small
+# reports) once nothing refers to them, so the shared folder does not fill up.
+STARTUP_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
 def apply_recommended_conf(spark: SparkSession) -> None:
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
