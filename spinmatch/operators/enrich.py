@@ -143,23 +143,30 @@ def enrich_tracks(
     return enrich_pairs(distinct_pairs(plays), catalog, features, artists)
 
 
-def enrich_tracks_nested(plays: DataFrame, catalog: Catalog) -> DataFrame:
+def enrich_tracks_nested(
+    plays: DataFrame,
+    catalog: Catalog,
+    features: bool = True,
+    artists: bool = True,
+) -> DataFrame:
     """One row per distinct pair in the nested single-track form.
 
-    Columns: the names, trackID, returned_artist, artistID, returned_track,
-    artist_genres and artist_pop (the artist's genres and popularity), and
-    audio_features, a struct of the track's 14 feature values that is null
-    when the track has no features or the pair is unresolved.
+    Columns: the names, trackID, returned_artist, artistID, returned_track;
+    with ``artists`` also artist_genres and artist_pop (the artist's genres
+    and popularity); with ``features`` also audio_features, a struct of the
+    track's 14 feature values that is null when the track has no features or
+    the pair is unresolved.
     """
-    flat = enrich_tracks(plays, catalog, features=True, artists=True)
-    has_features = reduce(lambda x, y: x | y, [F.col(c).isNotNull() for c in FEATURE_COLUMNS])
-    return flat.select(
-        *NAME_COLUMNS,
-        *MATCH_COLUMNS,
-        F.col("genres").alias("artist_genres"),
-        F.col("popularity").alias("artist_pop"),
-        F.when(has_features, F.struct(*[F.col(c) for c in FEATURE_COLUMNS])).alias("audio_features"),
-    )
+    flat = enrich_tracks(plays, catalog, features=features, artists=artists)
+    cols = [*NAME_COLUMNS, *MATCH_COLUMNS]
+    if artists:
+        cols += [F.col("genres").alias("artist_genres"), F.col("popularity").alias("artist_pop")]
+    if features:
+        has_features = reduce(lambda x, y: x | y, [F.col(c).isNotNull() for c in FEATURE_COLUMNS])
+        cols.append(
+            F.when(has_features, F.struct(*[F.col(c) for c in FEATURE_COLUMNS])).alias("audio_features")
+        )
+    return flat.select(*cols)
 
 
 def join_back_to_plays(

@@ -82,3 +82,22 @@ def test_results_do_not_depend_on_partitioning(spark, small_root):
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert runs[0] == runs[1]
+
+
+def test_schema_depends_on_flags_only(spark, small_root):
+    from spinmatch.operators.enrich import enrich_tracks, enrich_tracks_nested
+
+    catalog = Catalog.load(spark, small_root)
+    empty = spark.createDataFrame([], "artistName string, trackName string, msPlayed bigint")
+    widths = {}
+    for features in (False, True):
+        for artists in (False, True):
+            out = enrich_tracks(empty, catalog, features=features, artists=artists)
+            assert out.count() == 0
+            assert not {"id", "uri", "track_href", "analysis_url"} & set(out.columns)
+            widths[(features, artists)] = len(out.columns)
+    assert widths == {(False, False): 6, (True, False): 20, (False, True): 8, (True, True): 22}
+    nested = enrich_tracks_nested(empty, catalog)
+    assert nested.columns[-3:] == ["artist_genres", "artist_pop", "audio_features"]
+    assert enrich_tracks_nested(empty, catalog, features=False, artists=False).columns == [
+        "artistName", "trackName", "trackID", "returned_artist", "artistID", "returned_track"]
