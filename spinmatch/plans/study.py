@@ -191,7 +191,6 @@ def enrich_study(
     return StudyRun(mode, enriched.select(*columns), written, skipped, n_ignored)
 
 
-
 def enrich_person(
     spark: SparkSession,
     root: str,
