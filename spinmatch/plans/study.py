@@ -101,6 +101,29 @@ def warn_skipped(skipped: DataFrame) -> None:
     audit.log_each(skipped, "skipping {personID}: output {path} already exists")
 
 
+class MalformedExportError(ValueError):
+    """An export folder holds files that are not JSON arrays of play records."""
+
+    def __init__(self, folder: str, files: list[str]):
+        super().__init__(f"malformed history file(s) in {folder}: {', '.join(files)}")
+        self.files = files
+
+
+def _counts_or_explain(spark: SparkSession, root: str, folder: str, plays: DataFrame) -> DataFrame:
+    """Checkpoint (person, pair) counts; on a parse failure, name the malformed files."""
+    try:
+        return audit.person_pair_counts(plays).checkpoint(eager=True)
+    except Exception as error:
+        if "MALFORMED_RECORD" not in str(error):
+            raise
+        report = history.validate_export_files(spark, root)
+        bad = report.filter(
+            (F.col("status") == "malformed") & F.col("source_file").startswith(f"{folder}/")
+        ).select("source_file")
+        names = sorted(r.source_file for r in bad.collect())
+        raise MalformedExportError(folder, names) from error
+
+
 @dataclass
 class StudyRun:
     """Outcome of one study run."""
@@ -164,7 +187,7 @@ def enrich_study(
     # people, the pair and person counts of the remaining work and the summary
     # all come from this small checkpoint instead of re-reading the exports.
     checkpoint_dir(spark)
-    pp_all = audit.person_pair_counts(plays).checkpoint(eager=True)
+    pp_all = _counts_or_explain(spark, root, folder, plays)
     skipped = skipped_people(pp_all, outputs)
     warn_skipped(skipped)
     todo = skip_done_people(plays, outputs)
@@ -212,6 +235,7 @@ def enrich_person(
 
 
 __all__ = [
+    "MalformedExportError",
     "StudyRun",
     "enrich_person",
     "enrich_study",

@@ -195,3 +195,17 @@ def test_command_line_runs_a_study(spark, export_root, scratch, capsys):
     assert "mode=per_person written=4" in capsys.readouterr().out
     assert sorted(n for n in os.listdir(out) if not n.startswith("_")) == [
         "P10_hydrated.tsv", "P1_hydrated.tsv", "P2_hydrated.tsv", "P3_hydrated.tsv"]
+
+
+def test_malformed_export_is_named(spark, scratch, catalog):
+    root = os.path.join(scratch, "bad-export")
+    _write(root, "main/P1_StreamingHistory_music_0.json", [
+        {"endTime": "2023-01-01 10:00", "artistName": "Band", "trackName": "Song", "msPlayed": 1}])
+    # A deliberately truncated file, made up for the test.
+    path = os.path.join(root, "main/P2_StreamingHistory_music_0.json")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('[{"endTime": "2023-01-01 10:00", "artistName": "Ba')
+    with pytest.raises(study.MalformedExportError) as caught:
+        study.enrich_study(spark, root, os.path.join(scratch, "bad-out"), catalog, log_summary=False)
+    assert caught.value.files == ["main/P2_StreamingHistory_music_0.json"]
+    assert not os.path.exists(os.path.join(scratch, "bad-out", "P1_hydrated.tsv"))
