@@ -214,6 +214,32 @@ def enrich_study(
     return StudyRun(mode, enriched.select(*columns), written, skipped, n_ignored)
 
 
+def output_inventory(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per committed entry of an output folder: personID, path and the data rows it holds.
+
+    Entries are those the resume rule counts as finished.  Their rows are
+    counted by Spark's TSV reader, which skips each part file's header, so
+    nothing is read on the driver.  An empty entry counts zero rows.
+    """
+    entries = finished_people(list_output_folder(spark, out_dir, with_bytes=False))
+    entries = entries.select(PERSON, "path")
+    paths = [f"{out_dir.rstrip('/')}/{r.path}" for r in entries.select("path").collect()]
+    counts = None
+    if paths:
+        options = dict(tsv.TSV_READ_OPTIONS, mode="PERMISSIVE")
+        rows = spark.read.options(**options).csv(paths)
+        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+        entry = F.regexp_extract(path, r"/([^/]+)_hydrated\.tsv(/|$)", 1)
+        counts = rows.select(entry.alias(PERSON)).groupBy(PERSON).agg(
+            F.count(F.lit(1)).alias("n_rows")
+        )
+    if counts is None:
+        return entries.withColumn("n_rows", F.lit(0).cast("bigint"))
+    return entries.join(counts, PERSON, "left").select(
+        PERSON, "path", F.coalesce("n_rows", F.lit(0).cast("bigint")).alias("n_rows")
+    )
+
+
 def enrich_person(
     spark: SparkSession,
     root: str,
@@ -240,6 +266,7 @@ __all__ = [
     "enrich_person",
     "enrich_study",
     "finished_people",
+    "output_inventory",
     "list_output_folder",
     "skip_done_people",
     "skipped_people",

@@ -209,3 +209,12 @@ def test_malformed_export_is_named(spark, scratch, catalog):
         study.enrich_study(spark, root, os.path.join(scratch, "bad-out"), catalog, log_summary=False)
     assert caught.value.files == ["main/P2_StreamingHistory_music_0.json"]
     assert not os.path.exists(os.path.join(scratch, "bad-out", "P1_hydrated.tsv"))
+
+
+def test_output_inventory_counts_committed_rows(spark, export_root, scratch, catalog):
+    out = os.path.join(scratch, "inv-out")
+    os.makedirs(out)
+    open(os.path.join(out, "P2_hydrated.tsv"), "w").close()  # an earlier, empty entry
+    study.enrich_study(spark, export_root, out, catalog, log_summary=False)
+    got = {r.personID: r.n_rows for r in study.output_inventory(spark, out).collect()}
+    assert got == {"P1": 4, "P10": 4, "P3": 4, "P2": 0}
