@@ -7,13 +7,15 @@ A passage is ``window_words`` consecutive words.  The work takes three steps:
 2. Locate.  Documents are dealt to shards of about a thousand.  Each shard
    compiles the recurring phrases of its own documents into an Aho-Corasick
    automaton and streams its documents through it, so each text meets exactly one
-   automaton and shards stay equally large.  Every passage that holds a located
-   phrase is a candidate.
-3. Compare.  The smallest document id of each candidate's words is found, and
-   every word covered by a passage that a smaller id has is deleted.
-
-Passages are judged on the input.  Defined results: null texts have no words;
-documents without an id come last and are not compared with each other.
+   automaton and shards stay equally large.  A passage whose chosen phrase is
+   located is a candidate.
+3. Compare.  The smallest document id of each candidate, told by a 64-bit hash of
+   its words, is found, and every word covered by a passage that a smaller id has
+   is deleted.
+
+Passages are judged on the input.  Ids are taken to be unique.  Defined results:
+null texts have no words; documents without an id come last, in the order of a
+hash of their texts.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .._shipping import ship_by_value
@@ -50,23 +52,30 @@ def chosen_phrases(docs: list[list[bytes]], hashes: WordHashes, window_words: in
     """``(document's index, phrase)`` such that every passage holds a phrase."""
     words = [w for d in docs for w in d]
     owner = np.repeat(np.arange(len(docs)), [len(d) for d in docs])
-    items = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    minima = window_minima(gram_hashes(items, PHRASE_WORDS), window_words - PHRASE_WORDS + 1)
+    minima = passage_phrases(words, hashes, window_words)
     inside = owner[: minima.size] == owner[owner.size - minima.size :]
     for at in np.unique(minima[inside]).tolist():
         yield int(owner[at]), b" ".join(words[at : at + PHRASE_WORDS])
 
 
-def located_passages(found: ahocorasick.Automaton, words: list[bytes], window_words: int) -> np.ndarray:
-    """Starts of all passages that hold a phrase of the automaton."""
+def located_passages(
+    found: ahocorasick.Automaton, words: list[bytes], hashes: WordHashes, window_words: int
+) -> np.ndarray:
+    """Starts of all passages whose own chosen phrase the automaton finds."""
     text = b" ".join(words).decode()
-    begins = np.r_[0, np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), "<u4") == 32) + 1]
     hits = [end - length + 1 for end, length in found.iter(f" {text} ")]
-    near = np.zeros(len(words) + 1, np.int64)
-    at = np.searchsorted(begins, np.array(hits, np.int64))
-    np.add.at(near, np.maximum(0, at - (window_words - PHRASE_WORDS)), 1)
-    np.add.at(near, at + 1, -1)
-    return np.flatnonzero(np.cumsum(near)[: len(words) - window_words + 1] > 0)
+    if not hits:
+        return np.zeros(0, np.int64)
+    begins = np.r_[0, np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), "<u4") == 32) + 1]
+    recurring = np.zeros(len(words), bool)
+    recurring[np.searchsorted(begins, hits)] = True
+    return np.flatnonzero(recurring[passage_phrases(words, hashes, window_words)])
+
+
+def passage_phrases(words: list[bytes], hashes: WordHashes, window_words: int) -> np.ndarray:
+    """For every passage, where the phrase chosen for it begins."""
+    items = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    return window_minima(gram_hashes(items, PHRASE_WORDS), window_words - PHRASE_WORDS + 1)
 
 
 def without_repeated_passages(
@@ -74,11 +83,14 @@ def without_repeated_passages(
 ) -> DataFrame:
     """``(id, n_words, n_removed, kept_text)``; kept words are joined by one space."""
     shards = max(1, docs.count() // SHARD_DOCUMENTS)
-    row = F.xxhash64(docs[id], docs[text])
+
+    def shard_of(place: Column) -> Column:
+        return F.pmod(F.xxhash64(place), F.lit(shards)).cast("int")
+
+    last = F.lit(2**62) + F.shiftrightunsigned(F.xxhash64(docs[text]), 2)
+    place = F.coalesce(docs[id].cast("long"), last)
     dealt = docs.select(
-        F.pmod(row, F.lit(shards)).cast("int").alias("shard"), row.alias("row"),
-        F.coalesce(docs[id].cast("long"), F.lit(2**63 - 1)).alias("place"),
-        docs[id].alias("id"), docs[text].alias("text"),
+        shard_of(place).alias("shard"), place.alias("place"), docs[id].alias("id"), docs[text].alias("text")
     )
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,48 +127,46 @@ def without_repeated_passages(
     )
 
     def locate(own: pa.Table, phrases: pa.Table) -> pa.Table:
-        found = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        found, hashes = ahocorasick.Automaton(ahocorasick.STORE_LENGTH), WordHashes()
         for phrase in phrases.column("phrase").to_pylist():
             found.add_word(f" {phrase} ")
         found.make_automaton()
-        rows, places, starts, passages = [], [], [], []
-        if len(found):
-            for row, place, body in zip(*(own.column(c).to_pylist() for c in ("row", "place", "text"))):
-                words = (body or "").encode().split()
-                if len(words) < window_words:
-                    continue
-                at = located_passages(found, words, window_words)
-                ends = np.cumsum([len(w) + 1 for w in words])
-                begins, joined = np.r_[0, ends[:-1]], b" ".join(words)
-                spans = zip(begins[at].tolist(), (ends[at + window_words - 1] - 1).tolist())
-                passages += [xxhash.xxh3_128_digest(joined[b:e]) for b, e in spans]
-                rows += [row] * at.size
-                places += [place] * at.size
-                starts.append(at)
-        shard = own.column("shard")[0].as_py() if own.num_rows else 0
+        places, starts, passages = [], [], []
+        for place, body in zip(own.column("place").to_pylist(), own.column("text").to_pylist()):
+            words = (body or "").encode().split()
+            if len(words) < window_words or not len(found):
+                continue
+            at = located_passages(found, words, hashes, window_words)
+            ends, joined = np.cumsum([len(w) + 1 for w in words]), b" ".join(words)
+            begins = np.r_[0, ends[:-1]]
+            spans = zip(begins[at].tolist(), (ends[at + window_words - 1] - 1).tolist())
+            passages += [xxhash.xxh3_64_intdigest(joined[b:e]) for b, e in spans]
+            places.append(np.full(at.size, place))
+            starts.append(at)
         return pa.table({
-            "shard": pa.array([shard] * len(rows), pa.int32()), "row": pa.array(rows, pa.int64()),
-            "place": pa.array(places, pa.int64()),
+            "place": pa.array(np.concatenate(places) if places else [], pa.int64()),
             "start": pa.array(np.concatenate(starts) if starts else [], pa.int32()),
-            "passage": pa.array(passages, pa.binary()),
+            "passage": pa.array(np.array(passages, np.uint64).view(np.int64)),
         })
 
     candidates = dealt.groupBy("shard").cogroup(recurring.groupBy("shard")).applyInArrow(
-        locate, "shard int, row long, place long, start int, passage binary"
+        locate, "place long, start int, passage long"
     )
     first = (
         candidates.groupBy("passage").agg(F.min("place").alias("a"), F.max("place").alias("b"))
         .filter("a < b").select("passage", F.col("a").alias("first"))
     )
-    repeated = candidates.join(first, "passage").filter("place > first").select("shard", "row", "start")
+    repeated = candidates.join(first, "passage").filter("place > first").select(
+        shard_of(F.col("place")).alias("shard"), "place", "start"
+    )
 
     def delete(own: pa.Table, gone: pa.Table) -> pa.Table:
-        order = np.argsort(gone.column("row").to_numpy(), kind="stable")
-        gone_rows, starts = (gone.column(c).to_numpy()[order] for c in ("row", "start"))
+        order = np.argsort(gone.column("place").to_numpy(), kind="stable")
+        places, starts = (gone.column(c).to_numpy()[order] for c in ("place", "start"))
         counts, removed, kept = [], [], []
-        for row, body in zip(own.column("row").to_pylist(), own.column("text").to_pylist()):
+        for place, body in zip(own.column("place").to_pylist(), own.column("text").to_pylist()):
             words = (body or "").encode().split()
-            at = starts[np.searchsorted(gone_rows, row) : np.searchsorted(gone_rows, row, "right")]
+            at = starts[np.searchsorted(places, place) : np.searchsorted(places, place, "right")]
             cover = np.zeros(len(words) + 1, np.int64)
             np.add.at(cover, at, 1)
             np.add.at(cover, at + window_words, -1)
