@@ -38,6 +38,12 @@ PHRASE_WORDS = 8
 SHARD_DOCUMENTS = 1000
 WORDS_AT_ONCE = 500_000
 CACHED_HASHES = 300_000
+WHOLE_TEXT = -1
+
+
+def copy_mark(words: list[bytes]) -> str:
+    """Stands for a whole text among the phrases, none of which begins with a line break."""
+    return "\n" + xxhash.xxh3_128_hexdigest(b" ".join(words))
 
 
 class WordHashes(dict):
@@ -98,12 +104,13 @@ def without_repeated_passages(
 
         def phrases(owners: list[tuple], texts: list[list[bytes]]) -> pa.RecordBatch:
             found = list(chosen_phrases(texts, hashes, window_words))
+            found = [(i, p.decode()) for i, p in found] + [(i, copy_mark(t)) for i, t in enumerate(texts)]
             if len(hashes) > CACHED_HASHES:
                 hashes.clear()
             return pa.RecordBatch.from_arrays([
                 pa.array([owners[i][0] for i, _ in found], pa.int32()),
                 pa.array([owners[i][1] for i, _ in found], pa.int64()),
-                pa.array([p.decode() for _, p in found], pa.string()),
+                pa.array([p for _, p in found], pa.string()),
             ], names=["shard", "place", "phrase"])
 
         for batch in batches:
@@ -123,19 +130,29 @@ def without_repeated_passages(
         dealt.select("shard", "place", "text").mapInArrow(confirm, "shard int, place long, phrase string")
         .groupBy("phrase")
         .agg(F.min("place").alias("a"), F.max("place").alias("b"), F.collect_set("shard").alias("shards"))
-        .filter("a < b").select(F.explode("shards").alias("shard"), "phrase")
+        .filter("a < b").select(F.explode("shards").alias("shard"), "phrase", F.col("a").alias("first"))
     )
 
     def locate(own: pa.Table, phrases: pa.Table) -> pa.Table:
         found, hashes = ahocorasick.Automaton(ahocorasick.STORE_LENGTH), WordHashes()
-        for phrase in phrases.column("phrase").to_pylist():
-            found.add_word(f" {phrase} ")
+        marks = {}
+        for phrase, first_place in zip(*(phrases.column(c).to_pylist() for c in ("phrase", "first"))):
+            if phrase[0] == "\n":
+                marks[phrase] = first_place
+            else:
+                found.add_word(f" {phrase} ")
         found.make_automaton()
         places, starts, passages = [], [], []
         for place, body in zip(own.column("place").to_pylist(), own.column("text").to_pylist()):
             words = (body or "").encode().split()
             if len(words) < window_words or not len(found):
                 continue
+            if (mark := copy_mark(words)) in marks:
+                passages.append(xxhash.xxh3_64_intdigest(mark))
+                places.append(np.array([place]))
+                starts.append(np.array([WHOLE_TEXT]))
+                if marks[mark] < place:
+                    continue
             at = located_passages(found, words, hashes, window_words)
             ends, joined = np.cumsum([len(w) + 1 for w in words]), b" ".join(words)
             begins = np.r_[0, ends[:-1]]
@@ -152,10 +169,7 @@ def without_repeated_passages(
     candidates = dealt.groupBy("shard").cogroup(recurring.groupBy("shard")).applyInArrow(
         locate, "place long, start int, passage long"
     )
-    first = (
-        candidates.groupBy("passage").agg(F.min("place").alias("a"), F.max("place").alias("b"))
-        .filter("a < b").select("passage", F.col("a").alias("first"))
-    )
+    first = candidates.groupBy("passage").agg(F.min("place").alias("first"))
     repeated = candidates.join(first, "passage").filter("place > first").select(
         shard_of(F.col("place")).alias("shard"), "place", "start"
     )
@@ -167,6 +181,8 @@ def without_repeated_passages(
         for place, body in zip(own.column("place").to_pylist(), own.column("text").to_pylist()):
             words = (body or "").encode().split()
             at = starts[np.searchsorted(places, place) : np.searchsorted(places, place, "right")]
+            if at.size and at.min() == WHOLE_TEXT:
+                at = np.arange(len(words) - window_words + 1)
             cover = np.zeros(len(words) + 1, np.int64)
             np.add.at(cover, at, 1)
             np.add.at(cover, at + window_words, -1)
