@@ -77,7 +77,9 @@ def near_links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
         raise ValueError("ball hashing with one flipped bit finds distances 1 and 2")
     # Position 64 stands for the fingerprint itself.
     flips = F.expr("transform(sequence(0, 64), i -> if(i = 64, 0L, shiftleft(1L, i)))")
-    sent = prints.select("fingerprint").distinct().select(
+    # A fixed number of parts: the few bytes here become many rows in the next step.
+    parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sent = prints.select("fingerprint").repartition(parts, "fingerprint").distinct().select(
         "fingerprint", F.explode(flips).alias("flip")
     )
     met = (
