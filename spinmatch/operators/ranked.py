@@ -62,6 +62,8 @@ def ranked_search_match(pairs: DataFrame, tracks: DataFrame) -> DataFrame:
         normalized_key(F.col(NAME_COLUMNS[0])).alias("nk_artist"),
         normalized_key(F.col(NAME_COLUMNS[1])).alias("nk_track"),
     )
+    # A name of symbols only has an empty key, which says nothing.
+    missing = missing.filter((F.length("nk_artist") > 0) & (F.length("nk_track") > 0))
     loose = missing.join(normalized_top_hits(tracks), ["nk_artist", "nk_track"]).select(
         *[f"_m_{c}" for c in NAME_COLUMNS], "nh"
     )
@@ -71,7 +73,9 @@ def ranked_search_match(pairs: DataFrame, tracks: DataFrame) -> DataFrame:
     merged = exact.join(loose, cond, "left")
     has_loose = F.col("nh").isNotNull()
     level = F.when(has_loose, F.lit(NORMALIZED_LEVEL)).otherwise(F.col("attempt"))
-    rules = F.array(*[F.lit(r) for r in MATCH_RULES])
+    rule = F.lit(None).cast("string")
+    for number, name in enumerate(MATCH_RULES, start=1):
+        rule = F.when(level == number, F.lit(name)).otherwise(rule)
     return merged.select(
         *NAME_COLUMNS,
         F.when(has_loose, F.col("nh.track_id")).otherwise(F.col("trackID")).alias("trackID"),
@@ -79,7 +83,7 @@ def ranked_search_match(pairs: DataFrame, tracks: DataFrame) -> DataFrame:
         F.when(has_loose, F.col("nh.artist_id")).otherwise(F.col("artistID")).alias("artistID"),
         F.when(has_loose, F.col("nh.track_name")).otherwise(F.col("returned_track")).alias("returned_track"),
         level.cast("int").alias("match_level"),
-        F.element_at(rules, level.cast("int")).alias("match_rule"),
+        rule.alias("match_rule"),
     )
 
 

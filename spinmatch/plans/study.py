@@ -172,7 +172,8 @@ def enrich_study(
         enriched = enrich_history(plays, catalog, features, artists)
         rows = enriched.select(*_study_columns(features, artists, per_person=False))
         tsv.write_entry(
-            enriched.sortWithinPartitions("source_file", "file_pos").select(rows.columns),
+            enriched.repartition("source_file").sortWithinPartitions("source_file", "file_pos")
+            .select(rows.columns),
             f"{out_dir.rstrip('/')}/{tsv.POOLED_ENTRY}",
         )
         return StudyRun(mode, rows)
@@ -253,8 +254,10 @@ def enrich_person(
     """Enrich one person's files and write their entry, even if it already exists."""
     plays = history.read_history(spark, root, folder, person=person)
     enriched = enrich_history(plays, catalog, features, artists)
+    # The entry has the study's columns, and a file's records stay together and in order.
     tsv.write_entry(
-        enriched.sortWithinPartitions("source_file", "file_pos"),
+        enriched.repartition("source_file").sortWithinPartitions("source_file", "file_pos")
+        .select(*_study_columns(features, artists, per_person=True)),
         f"{out_dir.rstrip('/')}/{person}{tsv.ENTRY_SUFFIX}",
     )
     return enriched

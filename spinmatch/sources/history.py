@@ -19,9 +19,9 @@ from collections.abc import Iterator
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from .._shipping import ship_by_value
 from ..functions.names import HISTORY_SUFFIX, person_id_of
@@ -63,17 +63,16 @@ def _folders(spark: SparkSession, root: str, folders: list[str] | None) -> list[
     return out
 
 
-def _hidden_files(spark: SparkSession, folder_uri: str, glob: str) -> list[tuple[str, str]]:
-    """(uri, name) of files whose names start with '_' or '.', which Spark's file index skips."""
+def _unindexed_files(spark: SparkSession, folder_uri: str, glob: str) -> list[tuple[str, str]]:
+    """(uri, name) of files that Spark's file sources skip: hidden names and empty files."""
     fs, _ = _hadoop_fs(spark, folder_uri)
     jvm = spark.sparkContext._jvm
     out = []
-    for prefix in ("_", "."):
-        found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{folder_uri}/{prefix}*"))
-        for st in found or []:
-            name = st.getPath().getName()
-            if st.isFile() and fnmatch.fnmatchcase(name, glob):
-                out.append((st.getPath().toString(), name))
+    for st in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{folder_uri}/*")) or []:
+        name = st.getPath().getName()
+        skipped = name.startswith(("_", ".")) or st.getLen() == 0
+        if skipped and st.isFile() and fnmatch.fnmatchcase(name, glob):
+            out.append((st.getPath().toString(), name))
     return out
 
 
@@ -99,15 +98,15 @@ def list_export_files(spark: SparkSession, root: str, folders: list[str] | None
 
     Columns: path (absolute), source_file ('<folder>/<file name>'), folder,
     file_name.  Visible files are listed by Spark's file index (the binaryFile
-    source, whose file contents are not read when not selected); the few
-    hidden names come from a glob.
+    source, whose file contents are not read when not selected); hidden names
+    and empty files come from a glob.
     """
     parts = []
     for folder, uri in _folders(spark, root, folders):
         # binaryFile gives paths as they are; only _metadata.file_path is URL-encoded.
         listed = spark.read.format("binaryFile").load(uri).select("path")
         parts.append(_direct_children(listed, folder))
-        hidden = _hidden_files(spark, uri, "*")
+        hidden = _unindexed_files(spark, uri, "*")
         if hidden:
             rows = [(p, f"{folder}/{n}", folder, n) for p, n in hidden]
             parts.append(spark.createDataFrame(rows, LISTING_SCHEMA))
@@ -158,13 +157,13 @@ def read_bodies(spark: SparkSession, root: str, folder: str, glob: str = "*" + H
             .select(_decoded(F.col("_metadata.file_path")).alias("path"), F.col("value").alias("body"))
         )
         parts.append(_with_source(text, name))
-        hidden = _hidden_files(spark, uri, glob)
+        hidden = _unindexed_files(spark, uri, glob)
         if hidden:
             paths = spark.createDataFrame(
                 [(p, f"{name}/{n}") for p, n in hidden], "path string, source_file string"
             )
             parts.append(
-                paths.repartition(min(len(hidden), 64)).mapInPandas(_read_hidden, BODY_SCHEMA)
+                paths.repartition(len(hidden)).mapInPandas(_read_hidden, BODY_SCHEMA)
             )
     if not parts:
         return spark.createDataFrame([], BODY_SCHEMA)
@@ -178,6 +177,28 @@ def _with_source(text: DataFrame, folder: str) -> DataFrame:
     )
 
 
+def checked_records(body: Column, schema: StructType) -> tuple[Column, Column]:
+    """The records of a body, and whether it is a well-formed JSON array of objects.
+
+    The body is parsed inside an object with a field after it.  So content after
+    the array, a second array, a truncated or an empty body all show, and
+    elements that don't fit the schema are reported in the corrupt-record field.
+    """
+    corrupt = "_malformed"
+    whole = StructType([
+        StructField("a", ArrayType(schema)), StructField("z", IntegerType()), StructField(corrupt, StringType()),
+    ])
+    parsed = F.from_json(
+        F.concat(F.lit('{"a":'), body, F.lit(',"z":1}')), whole,
+        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt},
+    )
+    good = (
+        parsed[corrupt].isNull() & (parsed["z"] == 1) & parsed["a"].isNotNull()
+        & F.forall(parsed["a"], lambda r: r.isNotNull())
+    )
+    return parsed["a"], F.coalesce(good, F.lit(False))
+
+
 def parse_records(
     bodies: DataFrame,
     schema: StructType = PLAY_RECORD_SCHEMA_WITH_EPISODE,
@@ -187,8 +208,9 @@ def parse_records(
 
     With ``fail_fast`` a malformed body fails the whole job; otherwise it gives no rows.
     """
-    options = {"mode": "FAILFAST"} if fail_fast else {"mode": "PERMISSIVE"}
-    parsed = bodies.select("source_file", F.from_json("body", ArrayType(schema), options).alias("a"))
+    records, good = checked_records(F.col("body"), schema)
+    bad = F.raise_error(F.concat(F.lit("MALFORMED_RECORD in "), F.col("source_file"))) if fail_fast else F.lit(None)
+    parsed = bodies.select("source_file", F.when(good, records).otherwise(bad.cast(ArrayType(schema))).alias("a"))
     return parsed.select(
         "source_file", F.posexplode("a").alias("file_pos", "r")
     ).select("source_file", F.col("file_pos").cast("int"), "r.*")
@@ -236,15 +258,8 @@ def validate_export_files(spark: SparkSession, root: str, suffix: str = HISTORY_
         [read_bodies(spark, root, folder, "*" + suffix) for folder, _ in _folders(spark, root, None)],
         spark.createDataFrame([], BODY_SCHEMA),
     )
-    elements = F.from_json("body", ArrayType(StringType()), {"mode": "PERMISSIVE"})
-    checked = bodies.select("source_file", elements.alias("a")).select(
-        "source_file",
-        F.when(
-            F.col("a").isNotNull()
-            & F.forall("a", lambda x: F.ltrim(x).startswith("{")),
-            F.size("a").cast("bigint"),
-        ).alias("n_records"),
-    )
+    records, good = checked_records(F.col("body"), PLAY_RECORD_SCHEMA_WITH_EPISODE)
+    checked = bodies.select("source_file", F.when(good, F.size(records).cast("bigint")).alias("n_records"))
     status = (
         F.when(~F.col("file_name").endswith(suffix), F.lit("ignored_extension"))
         .when(F.col("n_records").isNull(), F.lit("malformed"))

@@ -20,7 +20,7 @@ import logging
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor, as_completed
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,6 +120,7 @@ def write_per_person(
     person_counts: DataFrame | None = None,
     hot_share: float = HOT_SHARE,
     split_rows: int = SPLIT_ROWS,
+    replace: bool = False,
 ) -> list[str]:
     """Write one entry per person of ``df`` into ``out_dir`` and return the people committed.
 
@@ -130,8 +131,9 @@ def write_per_person(
     rows.  Within each task rows are sorted by ``order``, so a file's records
     stay together and in order.  ``columns`` are the columns written (all by
     default); ``order`` columns need not be among them.  Only the people
-    written by this call are touched; an entry that already exists is left as
-    it is.  ``on_commit`` is called after each person's entry is in place.
+    written by this call are touched.  An entry that already exists is left as
+    it is; with ``replace`` the new one takes its place, and the old one is moved
+    to a folder ``_replaced-<id>`` beside the entries.  ``on_commit`` is called after each person's entry is in place.
     """
     spark = df.sparkSession
     order = order or []
@@ -164,17 +166,23 @@ def write_per_person(
     )
     fs, staging_path, jvm = _fs(spark, staging)
     prefix = f"{part}="
+    # Spark encodes the folder names, so the listed paths are kept as they are.
     staged_people = [
-        unquote(st.getPath().getName()[len(prefix):])
+        (unquote(st.getPath().getName()[len(prefix):]), st.getPath())
         for st in fs.listStatus(staging_path)
         if st.isDirectory() and st.getPath().getName().startswith(prefix)
     ]
 
-    def commit(person: str) -> bool:
+    replaced = f"{out_dir.rstrip('/')}/_replaced-{uuid.uuid4().hex}"
+
+    def commit(person: str, src) -> bool:
         # Each rename is one metadata operation; several run at once.
-        src = jvm.org.apache.hadoop.fs.Path(f"{staging}/{prefix}{quote(person, safe='')}")
         target = jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/{person}{ENTRY_SUFFIX}")
-        if fs.exists(target):
+        if fs.exists(target) and replace:
+            fs.mkdirs(jvm.org.apache.hadoop.fs.Path(replaced))
+            if not fs.rename(target, jvm.org.apache.hadoop.fs.Path(f"{replaced}/{person}{ENTRY_SUFFIX}")):
+                raise OSError(f"could not set aside the entry of {person}")
+        elif fs.exists(target):
             log.warning("entry for %s already exists; left unchanged", person)
             return False
         if not fs.rename(src, target):
@@ -184,7 +192,7 @@ def write_per_person(
     committed = []
     pool = ThreadPoolExecutor(max_workers=COMMIT_THREADS)
     try:
-        futures = {pool.submit(commit, p): p for p in staged_people}
+        futures = {pool.submit(commit, p, src): p for p, src in staged_people}
         for done in as_completed(futures):
             if done.result():
                 committed.append(futures[done])
