@@ -3,7 +3,8 @@
 Each source is cut into blocks of documents.  The schedule is a sequence of
 cycles in which source i has a whole number of slots according to its weight.
 Within a cycle of M slots, block k of a source with m slots is released at slot
-floor(k*M/m) and due by slot ceil((k+1)*M/m).  Taking the released block with the
+floor(k*M/m) and due by slot ceil((k+1)*M/m), later shares growing when a source
+has run out.  Taking the released block with the
 earliest deadline keeps every source less than one block away from its share at
 any time.  A source that runs out leaves its slots to the others, whose weights
 keep their proportions; no document is dropped or repeated.
@@ -30,18 +31,28 @@ BLOCK_ROWS = 16
 PARTS = 4096
 
 
-def cycle_schedule(blocks: list[int]) -> list[tuple[int, int]]:
-    """The (source, block number) of every slot, for so many blocks of each source."""
-    total = sum(blocks)
+def cycle_schedule(blocks: list[int], slots: list[int] | None = None) -> list[tuple[int, int]]:
+    """The (source, block number) of every slot of a cycle.
+
+    ``slots`` are the sources' shares of a full cycle and ``blocks`` what they
+    still have of them.  Had each source an exact share of every moment, it would
+    begin block k once all sources together had done the sum in ``moment``.
+    """
+    slots = slots or [max(1, b) for b in blocks]
+
+    def moment(source: int, k: int) -> int:
+        """Slots done when the source begins block k, times the source's share."""
+        return sum(min(k * n, have * slots[source]) for n, have in zip(slots, blocks))
+
     released: dict[int, list[tuple[int, int]]] = {}
     for source, count in enumerate(blocks):
         for k in range(count):
-            released.setdefault(k * total // count, []).append((source, k))
+            released.setdefault(moment(source, k) // slots[source], []).append((source, k))
     ready: list[tuple[int, int, int]] = []
     out = []
-    for slot in range(total):
+    for slot in range(sum(blocks)):
         for source, k in released.get(slot, []):
-            heapq.heappush(ready, (-(-(k + 1) * total // blocks[source]), source, k))
+            heapq.heappush(ready, (-(-moment(source, k + 1) // slots[source]), source, k))
         _, source, k = heapq.heappop(ready)
         out.append((source, k))
     return out
@@ -68,7 +79,7 @@ def mixing_plan(totals: list[int], per_cycle: list[int]) -> list[dict]:
     plan, base = [], 0
     for first, last in zip(borders, borders[1:]):
         blocks = [min(n, max(0, t - first * n)) for t, n in zip(totals, per_cycle)]
-        for slot, (source, k) in enumerate(cycle_schedule(blocks)):
+        for slot, (source, k) in enumerate(cycle_schedule(blocks, per_cycle)):
             plan.append({
                 "s": source, "k": k, "first": first, "last": last,
                 "base": base + slot, "length": sum(blocks),
