@@ -6,10 +6,11 @@ once.  From there matches are extended both ways: every run that holds a shared
 fingerprint is compared with the first run of the same lines, and all later ones
 are deleted.  Runs overlap, so a longer repeated passage goes as a whole.
 
-A line counts without white space at its ends.  First means the smallest id,
-then the earliest line.  Defined results: documents with fewer lines than a run
-and null texts are returned unchanged; a document all of whose lines are
-repeated keeps its row with an empty text; documents without an id come last.
+A line counts without white space at its ends, and empty lines alone are no run.
+First means the smallest id, then the earliest line.  Defined results: documents
+with fewer lines than a run and null texts are returned unchanged; a document all
+of whose lines are repeated keeps its row with an empty text; documents without an
+id come last; rows with the same id and text are treated alike.
 """
 
 from __future__ import annotations
@@ -33,13 +34,15 @@ FINGERPRINTS = "row long, id long, print long, at array<int>, runs array<long>"
 
 def fingerprints(lines: list[str], run_lines: int) -> Iterator[tuple[int, list[int], list[int]]]:
     """Each chosen line's hash with the starts and hashes of the runs it was chosen for."""
-    hashes = np.array([xxhash.xxh3_64_intdigest(line.strip()) for line in lines], np.uint64)
+    lines = [line.strip() for line in lines]
+    hashes = np.array([xxhash.xxh3_64_intdigest(line) for line in lines], np.uint64)
     chosen = window_minima(hashes, run_lines)
     runs = gram_hashes(hashes, run_lines).view(np.int64)
     borders = np.flatnonzero(np.r_[True, chosen[1:] != chosen[:-1]]) if chosen.size else []
     for begin, end in zip(borders, [*borders[1:], chosen.size]):
-        print_hash = int(hashes[chosen[begin]].view(np.int64))
-        yield print_hash, list(range(begin, end)), runs[begin:end].tolist()
+        starts = [at for at in range(begin, end) if any(lines[at : at + run_lines])]
+        if starts:
+            yield int(hashes[chosen[begin]].view(np.int64)), starts, runs[starts].tolist()
 
 
 def repeated_runs(docs: DataFrame, id: str = "doc_id", text: str = "text", run_lines: int = 3) -> DataFrame:

@@ -209,6 +209,12 @@ def test_line_runs_are_removed_like_by_brute_force(spark):
         assert got[i] == "\n".join(x for j, x in enumerate(lines) if j not in gone)
 
 
+def test_empty_lines_alone_are_no_repeated_run(spark):
+    texts = ["a\n\n\n \nb", "c\n\n\n\nd", "e\n\n\n\nd"]
+    got = {r.doc_id: r.text for r in linededup.without_repeated_runs(docs_of(spark, texts)).collect()}
+    assert got == {0: texts[0], 1: texts[1], 2: "e\n"}
+
+
 def test_language_model_counts_exactly_and_sums_to_one(spark):
     texts = random_texts(11, 80, [f"w{i % 50}" for i in range(400)], 60)
     docs = docs_of(spark, texts)
