@@ -65,16 +65,21 @@ def repeated_runs(docs: DataFrame, id: str = "doc_id", text: str = "text", run_l
             )
 
     prints = docs.select(*_identity(docs, id, text), docs[text].alias("text")).mapInArrow(run, FINGERPRINTS).checkpoint()
-    shared = prints.groupBy("print").agg(F.count("*").alias("n")).filter("n > 1").select("print")
-    runs = prints.join(shared, "print").select(
+    # Grouped tables are joined on a number made from their key.  On the key itself they would
+    # stay as grouping dealt them, and Spark only splits hot keys where both sides are dealt anew.
+    shared = (
+        prints.groupBy("print").agg(F.count("*").alias("n")).filter("n > 1")
+        .select(F.expr("print ^ 1").alias("shared"))
+    )
+    runs = prints.join(shared, F.expr("print ^ 1 = shared")).select(
         "row", "id", F.explode(F.arrays_zip("at", "runs")).alias("r")
     ).select("row", "id", F.col("r.at").alias("at"), F.col("r.runs").alias("run"))
     first = (
         runs.groupBy("run").agg(F.min(F.struct("id", "row", "at")).alias("first"), F.count("*").alias("n"))
-        .filter("n > 1").select("run", "first")
+        .filter("n > 1").select(F.expr("run ^ 1").alias("same"), "first")
     )
     return (
-        runs.join(first, "run").filter(F.struct("id", "row", "at") != F.col("first"))
+        runs.join(first, F.expr("run ^ 1 = same")).filter(F.struct("id", "row", "at") != F.col("first"))
         .groupBy("row", "id").agg(F.collect_set("at").alias("starts"))
     )
 
