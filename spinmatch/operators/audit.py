@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .._shipping import ship_by_value
@@ -33,13 +33,29 @@ def person_pair_counts(plays: DataFrame) -> DataFrame:
     return tagged.groupBy(PERSON, *NAME_COLUMNS).agg(F.count(F.lit(1)).alias("n_plays"))
 
 
+def _status() -> Column:
+    """FOUND, MISSING or ERROR of a resolved pair."""
+    return F.when(F.col("trackID").isin(*SENTINELS), F.col("trackID")).otherwise(F.lit("FOUND"))
+
+
+def _count_statuses() -> list[Column]:
+    s = F.col("status")
+    return [
+        F.count_if(s == "FOUND").alias("found"),
+        F.count_if(s == MISSING).alias("missing"),
+        F.count_if(s == ERROR).alias("errors"),
+    ]
+
+
+def match_counts(resolved: DataFrame) -> DataFrame:
+    """One row with the resolved pairs found, missing and errored."""
+    return resolved.select(_status().alias("status")).agg(*_count_statuses())
+
+
 def pair_statuses(pairs: DataFrame, catalog: Catalog) -> DataFrame:
     """Resolve pairs (carrying their extra columns) and add status and outcome."""
     resolved = resolve_fallback(pairs, catalog.tracks)
-    status = F.when(F.col("trackID").isin(*SENTINELS), F.col("trackID")).otherwise(
-        F.lit("FOUND")
-    )
-    return resolved.withColumn("status", status).withColumn(
+    return resolved.withColumn("status", _status()).withColumn(
         "outcome", outcome(F.col("attempt"), F.col("trackID"))
     )
 
@@ -74,19 +90,19 @@ def log_each(df: DataFrame, fmt: str) -> None:
     df.foreachPartition(_log_rows(fmt))
 
 
-def match_summary(plays: DataFrame, catalog: Catalog, pp: DataFrame | None = None) -> DataFrame:
+def match_summary(
+    plays: DataFrame, catalog: Catalog, pp: DataFrame | None = None, resolved: DataFrame | None = None
+) -> DataFrame:
     """Per person: distinct pairs found, missing and errored (pairs, not plays).
 
-    ``pp`` may give the (person, pair) counts when the caller already has them.
+    ``pp`` may give the (person, pair) counts and ``resolved`` the resolved pairs
+    when the caller already has them.
     """
     pp = person_pair_counts(plays) if pp is None else pp
-    statuses = pair_statuses(pp.select(*NAME_COLUMNS).distinct(), catalog)
-    per = _attach_pair_table(pp, statuses, ["status"])
-    return per.groupBy(PERSON).agg(
-        F.count_if(F.col("status") == "FOUND").alias("found"),
-        F.count_if(F.col("status") == MISSING).alias("missing"),
-        F.count_if(F.col("status") == ERROR).alias("errors"),
-    )
+    if resolved is None:
+        resolved = resolve_fallback(pp.select(*NAME_COLUMNS).distinct(), catalog.tracks)
+    per = _attach_pair_table(pp, resolved.withColumn("status", _status()), ["status"])
+    return per.groupBy(PERSON).agg(*_count_statuses())
 
 
 def match_totals(plays: DataFrame, catalog: Catalog) -> DataFrame:

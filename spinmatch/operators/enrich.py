@@ -216,6 +216,7 @@ def enrich_history(
     split_rows: int = SPLIT_ROWS,
     materialize_pairs: bool = True,
     pair_counts: DataFrame | None = None,
+    pairs: DataFrame | None = None,
 ) -> DataFrame:
     """Enrich every play: play columns unchanged, then the match and chosen blocks.
 
@@ -225,15 +226,17 @@ def enrich_history(
     checkpoint folder, so resolution, the hot-pair split and its total read it
     instead of each re-scanning the plays, and the lineage is cut there.
     ``pair_counts`` (names plus ``n_plays``) may be given when the caller has
-    already computed them.
+    already computed them, and ``pairs`` (from ``enrich_pairs``, with the same
+    blocks and ``n_plays``) when it has already resolved them.
     """
-    counts = pair_counts
+    counts = pair_counts if pairs is None else pairs.select(*NAME_COLUMNS, "n_plays")
     if counts is None:
         counts = distinct_pairs(plays, with_counts=True)
-    if materialize_pairs and pair_counts is None:
+    if materialize_pairs and pair_counts is None and pairs is None:
         checkpoint_dir(plays.sparkSession)
         counts = counts.checkpoint(eager=True)
-    pairs = enrich_pairs(counts.select(*NAME_COLUMNS), catalog, features, artists)
+    if pairs is None:
+        pairs = enrich_pairs(counts.select(*NAME_COLUMNS), catalog, features, artists)
     joined = join_back_to_plays(
         plays, pairs, pair_counts=counts, hot_share=hot_share, split_rows=split_rows
     )

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.names import FALLBACK_REMOVALS, match_key, search_query, strip_text
 from ..schemas import ARTIST, ERROR, MISSING, NAME_COLUMNS, SENTINELS, TRACK
+from .skew import spread_key
 
 KEY_COLUMNS = ["key_artist", "key_track"]
 HIT_COLUMNS = ["track_id", "track_name", "artist_id", "artist_name", "hit_rank"]
@@ -55,8 +56,8 @@ def top1_hit(tracks: DataFrame) -> DataFrame:
     """One catalogue row per match key (lower(artist_name), lower(track_name)).
 
     The kept row has the lowest hit_rank, ties broken by the lowest track_id.
-    A hash aggregate with ``min_by`` needs no sort and combines partially before
-    the shuffle, so a key with many alternate releases costs little.
+    The aggregate combines partially before the shuffle, so a key with many
+    alternate releases costs little.
     """
     keyed = tracks.select(
         match_key(F.col("artist_name")).alias("key_artist"),
@@ -161,7 +162,8 @@ def resolve_fallback(
         *NAME_COLUMNS,
         *extra,
         F.col("v.attempt").alias("attempt"),
-        match_key(F.col("v.artist")).alias("key_artist"),
+        # Pairs with a null name match nothing; own keys keep them from meeting in one task.
+        spread_key(match_key(F.col("v.artist")), a, t).alias("key_artist"),
         match_key(F.col("v.track")).alias("key_track"),
     )
     joined = keyed.join(top1_hit(tracks), KEY_COLUMNS, "left")

@@ -25,8 +25,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..functions.names import HISTORY_SUFFIX, base_name, person_id_of
 from ..operators import audit
-from ..operators.enrich import enrich_history
-from ..schemas import NAME_COLUMNS, PERSON, PLAY_FIELDS, block_columns
+from ..operators.enrich import enrich_history, enrich_pairs
+from ..operators.resolve import distinct_pairs
+from ..schemas import NAME_COLUMNS, PERSON, PLAY_RECORD_SCHEMA_WITH_EPISODE, block_columns
 from ..session import checkpoint_dir
 from ..sources import history, listing, tsv
 from ..tables import Catalog
@@ -101,6 +102,12 @@ def warn_skipped(skipped: DataFrame) -> None:
     audit.log_each(skipped, "skipping {personID}: output {path} already exists")
 
 
+def log_match_counts(resolved: DataFrame) -> None:
+    audit.log_each(
+        audit.match_counts(resolved), "all plays: {found} pairs found, {missing} missing, {errors} errors"
+    )
+
+
 class MalformedExportError(ValueError):
     """An export folder holds files that are not JSON arrays of play records."""
 
@@ -145,8 +152,10 @@ def study_mode(spark: SparkSession, root: str, folder: str, suffix: str = HISTOR
     return row["mode"], int(row["n_ignored"])
 
 
-def _study_columns(features: bool, artists: bool, per_person: bool) -> list[str]:
-    cols = list(PLAY_FIELDS) + ["episodeName"] + block_columns(features, artists)
+def _study_columns(
+    features: bool, artists: bool, per_person: bool, schema: StructType = PLAY_RECORD_SCHEMA_WITH_EPISODE
+) -> list[str]:
+    cols = schema.names + block_columns(features, artists)
     return cols + ([PERSON] if per_person else [])
 
 
@@ -160,17 +169,24 @@ def enrich_study(
     artists: bool = True,
     on_commit: Callable[[str], None] | None = None,
     log_summary: bool = True,
+    schema: StructType = PLAY_RECORD_SCHEMA_WITH_EPISODE,
 ) -> StudyRun:
     """Enrich a study folder and write its output; see the module docstring.
 
     Returns the run's mode, the rows written (a lazy DataFrame over the
-    unchanged input), the people committed and the skipped ones.
+    unchanged input), the people committed and the skipped ones.  ``schema``
+    names the fields of the export records; all of them are carried to the output.
     """
+    checkpoint_dir(spark)
     mode, n_ignored = study_mode(spark, root, folder)
     if mode == "pooled":
-        plays = history.read_history(spark, root, folder)
-        enriched = enrich_history(plays, catalog, features, artists)
-        rows = enriched.select(*_study_columns(features, artists, per_person=False))
+        plays = history.read_history(spark, root, folder, schema)
+        counts = distinct_pairs(plays, with_counts=True).checkpoint()
+        pairs = enrich_pairs(counts, catalog, features, artists).checkpoint()
+        if log_summary:
+            log_match_counts(pairs)
+        enriched = enrich_history(plays, catalog, features, artists, pairs=pairs)
+        rows = enriched.select(*_study_columns(features, artists, per_person=False, schema=schema))
         tsv.write_entry(
             enriched.repartition("source_file").sortWithinPartitions("source_file", "file_pos")
             .select(rows.columns),
@@ -180,14 +196,13 @@ def enrich_study(
 
     if n_ignored:
         log.warning("%d history file(s) in %s carry no person id and are ignored", n_ignored, folder)
-    plays = history.read_history(spark, root, folder)
+    plays = history.read_history(spark, root, folder, schema)
     plays = plays.withColumn(PERSON, person_id_of(base_name(F.col("source_file"))))
     plays = plays.filter(F.col(PERSON).isNotNull())
     outputs = list_output_folder(spark, out_dir, with_bytes=False)
     # One pass over the exports gives (person, pair) counts.  The skipped
     # people, the pair and person counts of the remaining work and the summary
     # all come from this small checkpoint instead of re-reading the exports.
-    checkpoint_dir(spark)
     pp_all = _counts_or_explain(spark, root, folder, plays)
     skipped = skipped_people(pp_all, outputs)
     warn_skipped(skipped)
@@ -195,10 +210,12 @@ def enrich_study(
     pp = skip_done_people(pp_all, outputs)
     pair_counts = pp.groupBy(*NAME_COLUMNS).agg(F.sum("n_plays").alias("n_plays"))
     person_counts = pp.groupBy(PERSON).agg(F.sum("n_plays").alias("n_plays"))
-    enriched = enrich_history(todo, catalog, features, artists, pair_counts=pair_counts)
-    columns = _study_columns(features, artists, per_person=True)
+    # Pairs are resolved once, for the written rows, the summary and the returned rows.
+    pairs = enrich_pairs(pair_counts, catalog, features, artists).checkpoint()
+    enriched = enrich_history(todo, catalog, features, artists, pairs=pairs)
+    columns = _study_columns(features, artists, per_person=True, schema=schema)
     if log_summary:
-        summary = audit.match_summary(todo, catalog, pp=pp)
+        summary = audit.match_summary(todo, catalog, pp=pp, resolved=pairs)
         audit.log_each(
             summary, "person {personID}: {found} pairs found, {missing} missing, {errors} errors"
         )
@@ -219,16 +236,15 @@ def output_inventory(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per committed entry of an output folder: personID, path and the data rows it holds.
 
     Entries are those the resume rule counts as finished.  Their rows are
-    counted by Spark's TSV reader, which skips each part file's header, so
-    nothing is read on the driver.  An empty entry counts zero rows.
+    counted by Spark's TSV reader, which finds the entries by pattern and skips
+    each part file's header.  An empty entry counts zero rows.
     """
     entries = finished_people(list_output_folder(spark, out_dir, with_bytes=False))
     entries = entries.select(PERSON, "path")
-    paths = [f"{out_dir.rstrip('/')}/{r.path}" for r in entries.select("path").collect()]
     counts = None
-    if paths:
+    if not entries.isEmpty():
         options = dict(tsv.TSV_READ_OPTIONS, mode="PERMISSIVE")
-        rows = spark.read.options(**options).csv(paths)
+        rows = spark.read.options(**options).csv(f"{out_dir.rstrip('/')}/?*{tsv.ENTRY_SUFFIX}")
         path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
         entry = F.regexp_extract(path, r"/([^/]+)_hydrated\.tsv(/|$)", 1)
         counts = rows.select(entry.alias(PERSON)).groupBy(PERSON).agg(

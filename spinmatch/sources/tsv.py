@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from ..operators.skew import HOT_SHARE, SPLIT_ROWS, hot_keys
+from ..operators.skew import SPLIT_ROWS, hot_keys
 from ..schemas import PERSON
 
 log = logging.getLogger("spinmatch.tsv")
@@ -118,17 +118,17 @@ def write_per_person(
     columns: list[str] | None = None,
     on_commit: Callable[[str], None] | None = None,
     person_counts: DataFrame | None = None,
-    hot_share: float = HOT_SHARE,
     split_rows: int = SPLIT_ROWS,
     replace: bool = False,
 ) -> list[str]:
     """Write one entry per person of ``df`` into ``out_dir`` and return the people committed.
 
     Rows go to tasks by person, so a person's entry is usually one part file.
-    A hot person (at least ``hot_share`` of the rows, by ``person_counts`` of
+    A person with more than ``split_rows`` rows (by ``person_counts`` of
     (personID, n_plays); computed from ``df`` when not given) is split by a
     salt from the first ``order`` column, about one task per ``split_rows``
-    rows.  Within each task rows are sorted by ``order``, so a file's records
+    rows.  The list of such people is broadcast; it has less than one entry per
+    ``split_rows`` rows of the whole table.  Within each task rows are sorted by ``order``, so a file's records
     stay together and in order.  ``columns`` are the columns written (all by
     default); ``order`` columns need not be among them.  Only the people
     written by this call are touched.  An entry that already exists is left as
@@ -143,7 +143,7 @@ def write_per_person(
     if person_counts is None:
         person_counts = df.groupBy(PERSON).agg(F.count(F.lit(1)).alias("n_plays"))
     hot = F.broadcast(
-        hot_keys(person_counts, [PERSON], "n_plays", hot_share, split_rows)
+        hot_keys(person_counts, [PERSON], "n_plays", hot_share=0, split_rows=split_rows)
         .withColumnRenamed(PERSON, "_hot_person")
     )
     spread = F.xxhash64(*[F.col(c) for c in order[:1]]) if order else F.rand(seed=7)

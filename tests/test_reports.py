@@ -111,9 +111,10 @@ def test_stream_equals_batch_after_restart(spark, small_root, scratch):
     exports.start_enrichment_stream(spark, watched, catalog, out, ckpt).awaitTermination()
     exports.start_enrichment_stream(spark, watched, catalog, out, ckpt).awaitTermination()
     streamed = exports.read_enriched_stream_output(spark, out)
-    batch = enrich_history(tag_person(log), catalog, features=True, artists=True)
+    # Only files whose name holds a person id belong to the stream.
+    batch = enrich_history(tag_person(log).filter("personID is not null"), catalog, features=True, artists=True)
     cols = ["source_file", "file_pos", "trackID", "duration_ms", "popularity", "personID"]
-    assert streamed.count() == log.count()
+    assert streamed.count() == batch.count() < log.count()
     assert streamed.select(cols).exceptAll(batch.select(cols)).count() == 0
     assert batch.select(cols).exceptAll(streamed.select(cols)).count() == 0
 
@@ -127,3 +128,4 @@ def test_match_level_counts_cover_every_play(spark, small_root):
     assert sum(r.n_pairs for r in rows.values()) == distinct_pairs(plays).count()
     exact = resolve_fallback(distinct_pairs(plays), Catalog.load(spark, small_root).tracks)
     assert rows["exact"].n_pairs == exact.filter("attempt = 1").count()
+    assert rows["ERROR"].n_pairs == exact.filter("trackID = 'ERROR'").count() > 0

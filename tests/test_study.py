@@ -5,9 +5,10 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from spinmatch.plans import study
-from spinmatch.schemas import enriched_play_schema
+from spinmatch.schemas import PLAY_RECORD_SCHEMA_WITH_EPISODE, enriched_play_schema
 from spinmatch.sources import tsv
 from spinmatch.tables import Catalog
 
@@ -124,6 +125,20 @@ def test_pooled_folder_replaces_its_output(spark, scratch, catalog):
     assert len(back) == 1 and back[0].trackID == "t1"
 
 
+@pytest.mark.parametrize("name", ["StreamingHistory_music_0.json", "P1_StreamingHistory0.json"])
+def test_extra_export_fields_reach_the_output(spark, scratch, catalog, name):
+    root, out = os.path.join(scratch, "extra-export"), os.path.join(scratch, "extra-out")
+    # Made-up export with a field of its own.
+    _write(root, f"main/{name}", [
+        {"endTime": "2023-01-01 10:00", "artistName": a, "trackName": "Song", "msPlayed": 2000, "device": d}
+        for a, d in (("Band", "phone"), ("Nobody", None), (None, "car"))])
+    schema = StructType([*PLAY_RECORD_SCHEMA_WITH_EPISODE.fields, StructField("device", StringType())])
+    run = study.enrich_study(spark, root, out, catalog, schema=schema)
+    entry = tsv.POOLED_ENTRY if run.mode == "pooled" else "P1_hydrated.tsv"
+    back = tsv.read_tsv(spark, os.path.join(out, entry), run.rows.schema).collect()
+    assert {(r.device, r.trackID) for r in back} == {("phone", "t1"), (None, "MISSING"), ("car", "ERROR")}
+
+
 def test_written_order_follows_ordered_history(spark, scratch, catalog):
     import csv
     import glob
@@ -166,7 +181,7 @@ def test_hot_person_is_written_by_several_tasks(spark, scratch):
     # Small test data would otherwise be coalesced into one task.
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        written = tsv.write_per_person(df, out, order=["source_file", "file_pos"], hot_share=0.1, split_rows=500)
+        written = tsv.write_per_person(df, out, order=["source_file", "file_pos"], split_rows=500)
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sorted(written) == ["P1", "P2"]
