@@ -123,7 +123,9 @@ def near_duplicate_groups(
     merged = groups.join(smallest, "component").select(
         F.col("node").alias("fingerprint"), "__smallest"
     )
+    # Joined on a number made from the fingerprint, both sides are dealt anew, and only
+    # then does Spark split a fingerprint that very many documents have.
     component = first.join(merged, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("__smallest", "__first").alias("component_id")
+        F.expr("fingerprint ^ 1").alias("__same"), F.coalesce("__smallest", "__first").alias("component_id")
     )
-    return prints.join(component, "fingerprint").select(id, "fingerprint", "component_id")
+    return prints.join(component, F.expr("fingerprint ^ 1 = __same")).select(id, "fingerprint", "component_id")
