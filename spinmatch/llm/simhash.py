@@ -79,7 +79,7 @@ def near_links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
     flips = F.expr("transform(sequence(0, 64), i -> if(i = 64, 0L, shiftleft(1L, i)))")
     # A fixed number of parts: the few bytes here become many rows in the next step.
     parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sent = prints.select("fingerprint").repartition(parts, "fingerprint").distinct().select(
+    sent = prints.select("fingerprint").distinct().repartition(parts, "fingerprint").select(
         "fingerprint", F.explode(flips).alias("flip")
     )
     met = (
