@@ -1,13 +1,16 @@
-"""Score texts with a word-pair language model whose counts lie in a Bloom filter.
+"""Score texts with a word-pair language model whose counts lie in Bloom filters.
 
 Training counts every word and every pair of neighbouring words of the corpus.
-Pairs enter a log-frequency Bloom filter: a pair with quantised count level L is
+Pairs enter log-frequency Bloom filters: a pair with quantised count level L is
 inserted L times, tagged 1 to L, so that probing tag after tag until one is
-missing gives the level back.  The filter goes to every worker.
+missing gives the level back.
 
-It holds the pairs with at least a millionth of all tokens, between words with
-at least two millionths.  So it has a million pairs at most, whatever the corpus's
-size, and small corpora keep everything.  Rarer words get their counts by a join.
+All pairs are held, whatever the corpus's size: the filter is cut into shards of
+about equal size, whose number grows with the corpus.  A shard has all pairs that
+begin with its words, and so also these words' counts.  Only pairs that begin with
+a frequent word are dealt to all shards, and those words' counts go to every worker.
+For scoring, texts are packed into blocks.  Each block asks every shard once for
+the distinct pairs and words it needs.
 
 The probability of word w after h is q(h,w)/c(h) + left(h) * p(w), where q is the
 pair's quantised count less a discount, left(h) what the known pairs of h leave
@@ -15,24 +18,26 @@ over, and p(w) = (c(w)-D)/N.  All words not seen in training are one event, with
 the discounts' mass D*V/N.  Counts are rounded down, so probabilities add up to
 one but for the filter's rare false hits.
 
-Words are runs without ASCII white space with A-Z in lower case; every text ends
-with an end token, which also stands before its first word.  Defined results:
-null texts count as empty ones, which are an end token only.
+Words are runs without ASCII white space with A-Z in lower case, told apart by a
+64-bit hash; every text ends with an end token, which also stands before its first
+word.  Defined results: null texts count as empty ones, which are an end token
+only; a model trained on nothing gives every text the probability one.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from .._shipping import ship_by_value
 from ..session import checkpoint_dir
@@ -41,23 +46,55 @@ from .winnowing import mix
 ship_by_value(__name__)
 
 END = b"\n"
-WORD_SHARE, PAIR_SHARE = 2e-6, 1e-6
+#: A word is frequent from this share of all tokens and this part of a shard.
+WORD_SHARE, SHARD_PART = 2e-6, 1 / 16
+SHARD_TOKENS = 1_000_000
 DISCOUNT = 0.5
 LEVEL_BASE = 1.4
 PROBES = 6
 BITS_PER_ITEM = 12
-TEXTS_AT_ONCE = 500
+BLOCK_BYTES = 8_000_000
+#: Within a shard, so many bits tell pairs apart far better than the filter does.
+KEY_BITS = 40
 
 
 def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), END]
 
 
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all tokens of the texts, and how many each text has."""
+    found = [np.array([xxhash.xxh3_64_intdigest(w) for w in tokens(t.as_py())], np.uint64) for t in texts]
+    return np.concatenate([np.zeros(0, np.uint64), *found]), np.array([x.size for x in found], np.int64)
+
+
+def pair_keys(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    return mix(before * np.uint64(0x9E3779B97F4A7C15) + after)
+
+
+def held_keys(keys: np.ndarray) -> np.ndarray:
+    """What a shard's filter knows of pairs' keys."""
+    return keys >> np.uint64(64 - KEY_BITS)
+
+
+def find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The places of keys, or the number of sorted keys where one is missing."""
+    at = np.searchsorted(sorted_keys, keys)
+    return np.where(np.r_[sorted_keys, np.uint64(0)][at] == keys, at, sorted_keys.size)
+
+
+def sums(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct keys in order, and the sum of each one's values."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: keys.size])
+    return keys[starts], *(np.add.reduceat(v[order], starts) if keys.size else v for v in values)
+
+
 class LogFrequencyFilter:
-    """Quantised counts of 64-bit keys; counts are relative to the least one held."""
+    """Quantised counts of 64-bit keys."""
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, least: int):
-        self.least = max(1, least)
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
         levels = self.level_of(counts)
         self.top = int(levels.max(initial=0))
         size = int(levels.sum()) * BITS_PER_ITEM + 64
@@ -69,13 +106,14 @@ class LogFrequencyFilter:
                 bits[(first + np.uint64(i) * step) % self.size] = True
         self.bits = np.packbits(bits, bitorder="little")
 
-    def level_of(self, counts: np.ndarray) -> np.ndarray:
-        exact = np.log(np.maximum(counts, self.least) / self.least) / math.log(LEVEL_BASE)
-        return 1 + np.floor(exact + 1e-9).astype(np.int64)
+    @staticmethod
+    def level_of(counts: np.ndarray) -> np.ndarray:
+        return 1 + np.floor(np.log(np.maximum(counts, 1)) / math.log(LEVEL_BASE) + 1e-9).astype(np.int64)
 
-    def count_of(self, levels: np.ndarray) -> np.ndarray:
+    @staticmethod
+    def count_of(levels: np.ndarray) -> np.ndarray:
         """The least count of a level, 0 for level 0."""
-        return np.where(levels > 0, np.ceil(self.least * LEVEL_BASE ** (levels - 1.0) - 1e-6), 0.0)
+        return np.where(levels > 0, np.ceil(LEVEL_BASE ** (levels - 1.0) - 1e-6), 0.0)
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """Probe tag after tag until one is missing; the last one found is the level."""
@@ -97,150 +135,253 @@ class LogFrequencyFilter:
 
 
 @dataclass
-class WordPairModel:
-    """Everything workers need; ``places`` numbers the common words.
+class Shard:
+    """Some pairs' filter, and the counts of the words whose pairs are all in it."""
 
-    ``counts`` and ``left`` end with the values for all other words.
-    """
-
-    places: dict[bytes, int]
+    pairs: LogFrequencyFilter
+    words: np.ndarray
     counts: np.ndarray
     left: np.ndarray
-    pairs: LogFrequencyFilter
+
+
+@dataclass
+class Asked:
+    """The distinct pairs of some texts, by shard, and where each token's pair is among them."""
+
+    keys: np.ndarray
+    before: np.ndarray
+    after: np.ndarray
+    times: np.ndarray
+    place: np.ndarray
+    shards: np.ndarray
+    starts: np.ndarray
+
+
+@dataclass
+class WordPairModel:
+    """What every worker needs: the sizes, and the frequent words in order of their hashes."""
+
     n: int
     distinct: int
+    shards: int
+    words: np.ndarray
+    counts: np.ndarray
+    left: np.ndarray
 
-    def score(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, list[list[bytes]]]:
-        """For each text, base and model log10 probability of its common words, and the other words.
+    def shard_of(self, before: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        dealt = np.where(find(self.words, before) < self.words.size, keys, before)
+        return (mix(dealt + np.uint64(1)) % np.uint64(self.shards)).astype(np.int64)
 
-        The model's share of another word that depends on the word before it is
-        already in the second number.
-        """
-        words = list(chain.from_iterable(texts))
-        place = self.places.get
-        at = np.array([place(w, -1) for w in words], np.int64)
+    def ask(self, words: np.ndarray, by_word: bool = False) -> Asked:
+        """Within a shard, pairs are in the order of their keys, or else of their first words."""
         # Every text ends with an end token, which also precedes its first word.
-        before = np.r_[place(END, -1), at[:-1]]
-        left = self.left[before]
-        common = at >= 0
-        count = self.counts[at]
-        p = left * np.where(common, (count - DISCOUNT) / self.n, 1.0)
-        both = np.flatnonzero(common & (before >= 0))
-        level = self.pairs.levels(pair_keys(before[both], at[both]))
-        p[both] += np.maximum(self.pairs.count_of(level) - DISCOUNT, 0) / self.counts[before[both]]
-        base = np.where(common, np.log10((count + 1) / (self.n + self.distinct + 1)), 0.0)
-        starts = np.cumsum([0, *(len(t) for t in texts)])
-        rest, borders = np.flatnonzero(~common), np.searchsorted(np.flatnonzero(~common), starts).tolist()
-        others = [words[i] for i in rest.tolist()]
-        return (
-            np.add.reduceat(base, starts[:-1]),
-            np.add.reduceat(np.log10(np.minimum(p, 1)), starts[:-1]),
-            [others[b:e] for b, e in zip(borders, borders[1:])],
+        before = np.r_[np.uint64(xxhash.xxh3_64_intdigest(END)), words[:-1]][: words.size]
+        keys, first, place, times = np.unique(
+            pair_keys(before, words), return_index=True, return_inverse=True, return_counts=True
+        )
+        before, after = before[first], words[first]
+        shard = self.shard_of(before, keys)
+        order = np.lexsort((before, shard)) if by_word else np.argsort(shard, kind="stable")
+        keys = held_keys(keys)
+        new = np.empty_like(order)
+        new[order] = np.arange(order.size)
+        shards, starts = np.unique(shard[order], return_index=True)
+        return Asked(
+            keys[order], before[order], after[order], times[order], new[place], shards, np.r_[starts, order.size]
         )
 
+    def rare(self, before: np.ndarray) -> np.ndarray:
+        """The distinct words among these that are not frequent."""
+        before = np.unique(before)
+        return before[find(self.words, before) == self.words.size]
+
+    def score(self, words: np.ndarray, asked: Asked, levels: np.ndarray, rare: Shard) -> tuple[np.ndarray, ...]:
+        """Of every token, whether it is known, and its base and model log10 probability."""
+        known = np.r_[self.words, rare.words]
+        order = np.argsort(known)
+        known = known[order]
+        counts = np.r_[np.r_[self.counts, rare.counts][order], 0.0]
+        left = np.r_[np.r_[self.left, rare.left][order], 1.0]
+        before, after = find(known, asked.before), find(known, asked.after)
+        n = max(self.n, 1)
+        unseen = DISCOUNT * self.distinct / n if self.n else 1.0
+        single = np.where(counts[after] > 0, (counts[after] - DISCOUNT) / n, unseen)
+        taken = np.maximum(LogFrequencyFilter.count_of(levels) - DISCOUNT, 0) * (counts[before] > 0)
+        p = taken / np.maximum(counts[before], 1) + left[before] * single
+        base = np.log10((counts[after] + 1) / (self.n + self.distinct + 1))
+        return tuple(x[asked.place] for x in (counts[after] > 0, base, np.log10(np.minimum(p, 1))))
+
+
+def packed(values: np.ndarray, rising: bool = False) -> bytes:
+    """64-bit values as compressed planes of bytes, so that bytes that hardly vary cost little.
+
+    Of rising whole numbers the differences are kept.
+    """
+    values = np.ascontiguousarray(values).view(np.uint64)
+    values = np.diff(values, prepend=np.uint64(0)) if rising else values
+    planes = values.view(np.uint8).reshape(-1, 8).T.tobytes()
+    return values.size.to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
-def pair_keys(before: np.ndarray, after: np.ndarray) -> np.ndarray:
-    return before.astype(np.uint64) << np.uint64(32) | after.astype(np.uint64)
+
+def unpacked(data: bytes, rising: bool = False, kind: type = np.uint64) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little")
+    planes = pa.decompress(data[8:], size * 8, "zstd", asbytes=True) if size else b""
+    values = np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).reshape(-1).view(np.uint64)
+    return (np.cumsum(values, dtype=np.uint64) if rising else values).view(kind)
+
+
+def column_of(column: pa.ChunkedArray, rising: bool = False, kind: type = np.uint64) -> np.ndarray:
+    """The numbers in all of a column's packed values, one after the other."""
+    return np.concatenate([np.zeros(0, kind), *(unpacked(x, rising, kind) for x in column.to_pylist())])
 
 
 def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``(word, n)`` over all tokens of the texts."""
+    """``(word, n)`` over the hashes of all tokens of the texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts: Counter = Counter()
-            for body in batch.column(0).to_pylist():
-                counts.update(tokens(body))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())],
-                names=["word", "n"],
-            )
+            words, n = np.unique(word_hashes(batch.column(0))[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], names=["word", "n"])
 
-    return docs.select(text).mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.select(text).mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def train(docs: DataFrame, text: str = "text") -> tuple[WordPairModel, DataFrame]:
-    """The model and the counts of all words, from all given documents."""
-    spark = docs.sparkSession
-    checkpoint_dir(spark)
+    """The model and its shards ``(shard, held)``, from all given documents."""
+    checkpoint_dir(docs.sparkSession)
     words = count_words(docs, text).checkpoint()
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
-    common = words.filter(F.col("n") >= WORD_SHARE * total.n).orderBy("word").toArrow()
-    places = {w: i for i, w in enumerate(common.column("word").to_pylist())}
-    counts = common.column("n").to_numpy().astype(np.float64)
-    shared = spark.sparkContext.broadcast(places)
+    frequent = words.filter(F.col("n") >= max(WORD_SHARE * total.n, SHARD_PART * SHARD_TOKENS)).toArrow()
+    found = frequent.column("word").to_numpy().view(np.uint64)
+    order = np.argsort(found)
+    counts = frequent.column("n").to_numpy()[order].astype(np.float64)
+    model = WordPairModel(
+        total.n, total.v, max(1, -(-total.n // SHARD_TOKENS)), found[order], counts, np.ones(counts.size)
+    )
+    shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(model))
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
+        known = cloudpickle.loads(shared.value)
         for batch in batches:
-            found = []
-            for body in batch.column(0).to_pylist():
-                at = np.fromiter((known.get(w, -1) for w in [END, *tokens(body)]), np.int64)
-                both = (at[1:] >= 0) & (at[:-1] >= 0)
-                found.append(pair_keys(at[:-1][both], at[1:][both]))
-            keys, n = np.unique(np.concatenate(found), return_counts=True) if found else ([], [])
+            own = known.ask(word_hashes(batch.column(0))[0], by_word=True)
+            parts = list(zip(own.starts, own.starts[1:]))
+            columns = [
+                [packed(x[b:e], rising) for b, e in parts]
+                for x, rising in ((own.keys, False), (own.before, True), (own.times, False))
+            ]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.asarray(keys, np.uint64).view(np.int64)), pa.array(np.asarray(n, np.int64))],
-                names=["pair", "n"],
+                [pa.array(own.shards), *(pa.array(c, pa.binary()) for c in columns)],
+                names=["shard", "keys", "before", "times"],
             )
 
-    frequent = (
-        docs.select(text).mapInArrow(pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-        .filter(F.col("n") >= PAIR_SHARE * total.n).toArrow()
+    def build(part: pa.Table) -> pa.Table:
+        known = cloudpickle.loads(shared.value)
+        keys, before = column_of(part["keys"]), column_of(part["before"], rising=True)
+        times = column_of(part["times"], kind=np.int64)
+        distinct, first = np.unique(keys, return_index=True)
+        n = sums(keys, times)[1]
+        held = LogFrequencyFilter(distinct, n)
+        words, counts, taken = sums(before[first], n, held.count_of(held.level_of(n)) - DISCOUNT)
+        at = find(known.words, words)
+        rare, frequent = at == known.words.size, at < known.words.size
+        shard = Shard(held, words[rare], counts[rare].astype(np.float64), left_over(taken[rare], counts[rare]))
+        return pa.table({
+            "shard": part["shard"][:1], "held": pa.array([cloudpickle.dumps(shard)], pa.binary()),
+            "at": pa.array([at[frequent]], pa.list_(pa.int64())),
+            "taken": pa.array([taken[frequent]], pa.list_(pa.float64())),
+        })
+
+    shards = (
+        docs.select(text).mapInArrow(pairs, "shard long, keys binary, before binary, times binary")
+        .groupBy("shard").applyInArrow(build, "shard long, held binary, at array<long>, taken array<double>")
+        .checkpoint()
     )
-    keys, n = frequent.column("pair").to_numpy().view(np.uint64), frequent.column("n").to_numpy()
-    held = LogFrequencyFilter(keys, n, math.ceil(PAIR_SHARE * total.n))
-    taken = held.count_of(held.level_of(n)) - DISCOUNT
-    before = (keys >> np.uint64(32)).astype(np.int64)
-    left = 1 - np.bincount(before, taken, minlength=counts.size) / np.maximum(counts, 1)
-    model = WordPairModel(places, np.r_[counts, 0.0], np.r_[np.maximum(left, 1e-9), 1.0], held, total.n, total.v)
-    return model, words
+    taken = (
+        shards.select(F.explode(F.arrays_zip("at", "taken")).alias("x"))
+        .groupBy("x.at").agg(F.sum("x.taken").alias("taken")).toArrow()
+    )
+    at = taken.column("at").to_numpy()
+    model.left[at] = left_over(taken.column("taken").to_numpy(), counts[at])
+    return model, shards.select("shard", "held")
+
+
+def left_over(taken: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return np.maximum(1 - taken / np.maximum(counts, 1), 1e-9)
 
 
-def scores(docs: DataFrame, model: WordPairModel, words: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+def scores(docs: DataFrame, model: WordPairModel, shards: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``(id, n_tokens, n_known, base_score, score)`` of every text, as log10 probabilities.
 
-    ``base_score`` is that of single words with one added to every count.  Ids are
-    taken to be unique.
+    ``base_score`` is that of single words with one added to every count.
     """
+    checkpoint_dir(docs.sparkSession)
     # Pickled with its class, so that executors need not have this package.
     shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(model))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))
+        for batch in batches:
+            ends = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy(), dtype=np.int64)
+            cuts = np.flatnonzero(np.diff(ends // BLOCK_BYTES, prepend=0))
+            for begin, end in zip([0, *cuts], [*cuts, batch.num_rows]):
+                if begin < end:
+                    sink = pa.BufferOutputStream()
+                    with pa.ipc.new_stream(sink, batch.schema, options=options) as out:
+                        out.write_batch(batch.slice(begin, end - begin))
+                    yield pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["texts"])
+
+    def unpack(block: bytes) -> pa.Table:
+        return pa.ipc.open_stream(block).read_all().combine_chunks()
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = cloudpickle.loads(shared.value)
         for batch in batches:
-            for begin in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(begin, TEXTS_AT_ONCE)
-                texts = [tokens(t) for t in part.column(2).to_pylist()]
-                base, own, rest = known.score(texts)
+            for block, texts in zip(batch.column(0).to_pylist(), batch.column(1)):
+                own = known.ask(word_hashes(unpack(texts.as_py()).column(1))[0])
+                parts = list(zip(own.starts, own.starts[1:]))
                 yield pa.RecordBatch.from_arrays([
-                    part.column(0), part.column(1), pa.array([len(t) for t in texts], pa.int64()),
-                    pa.array(base), pa.array(own), pa.array(rest, pa.list_(pa.binary())),
-                ], names=["row", "id", "tokens", "base", "own", "rest"])
-
-    id_type = docs.schema[id].dataType.simpleString()
-    passed = docs.select(F.xxhash64(docs[id], docs[text]).alias("row"), docs[id].alias("id"), docs[text].alias("text"))
-    spread = passed.mapInArrow(
-        run, f"row long, id {id_type}, tokens long, base double, own double, rest array<binary>"
-    ).select("*", F.posexplode_outer("rest").alias("at", "word")).drop("rest")
-    n, distinct = F.lit(float(model.n)), F.lit(float(model.distinct))
-    count = F.coalesce(F.col("n"), F.lit(0))
-    once = F.coalesce(F.col("at"), F.lit(0)) == 0
-
-    def added(value: Column, per_text: str) -> Column:
-        rest = F.when(F.col("word").isNotNull(), value).otherwise(0)
-        return F.sum(rest + F.when(once, F.col(per_text)).otherwise(0))
-
-    unseen = F.lit(DISCOUNT) * distinct / n
-    return (
-        spread.join(words, "word", "left").groupBy("row", "id").agg(
-            F.sum(F.when(once, F.col("tokens"))).alias("n_tokens"),
-            F.sum((F.col("word").isNotNull() & (count == 0)).cast("long")).alias("unknown"),
-            added(F.log10((count + 1) / (n + distinct + 1)), "base").alias("base_score"),
-            added(F.log10(F.when(count > 0, (count - DISCOUNT) / n).otherwise(unseen)), "own").alias("score"),
-        )
-        .select(
-            F.col("id").alias(id), "n_tokens", (F.col("n_tokens") - F.col("unknown")).alias("n_known"),
-            "base_score", "score",
-        )
+                    pa.array(own.shards), pa.array([block] * len(parts), pa.int64()),
+                    pa.array([packed(own.keys[b:e], True) for b, e in parts], pa.binary()),
+                    pa.array([packed(known.rare(own.before[b:e]), True) for b, e in parts], pa.binary()),
+                ], names=["shard", "block", "keys", "words"])
+
+    def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
+        shard = cloudpickle.loads(held["held"][0].as_py()) if held.num_rows else None
+        out: tuple[list, ...] = ([], [], [])
+        for keys, words in zip(asked["keys"], asked["words"]):
+            keys, words = unpacked(keys.as_py(), True), unpacked(words.as_py(), True)
+            levels, counts, left = np.zeros(keys.size, np.int64), np.zeros(words.size), np.ones(words.size)
+            if shard:
+                at = find(shard.words, words)
+                levels, counts, left = shard.pairs.levels(keys), np.r_[shard.counts, 0.0][at], np.r_[shard.left, 1.0][at]
+            for column, value in zip(out, (levels, counts, left)):
+                column.append(packed(value))
+        return pa.table([asked["shard"], asked["block"], *(pa.array(c, pa.binary()) for c in out)],
+                        names=["shard", "block", "levels", "counts", "left"])
+
+    schema = StructType([
+        docs.schema[id], StructField("n_tokens", LongType()), StructField("n_known", LongType()),
+        StructField("base_score", DoubleType()), StructField("score", DoubleType()),
+    ])
+
+    def finish(packed: pa.Table, answers: pa.Table) -> pa.Table:
+        known = cloudpickle.loads(shared.value)
+        docs, answers = unpack(packed["texts"][0].as_py()), answers.sort_by("shard")
+        words, sizes = word_hashes(docs.column(1))
+        own = known.ask(words)
+        rare = np.concatenate([known.rare(own.before[b:e]) for b, e in zip(own.starts, own.starts[1:])])
+        stats = Shard(None, rare, column_of(answers["counts"], kind=np.float64), column_of(answers["left"], kind=np.float64))
+        found = known.score(words, own, column_of(answers["levels"], kind=np.int64), stats)
+        starts = np.cumsum(sizes) - sizes
+        n_known, base, score = (np.add.reduceat(x, starts, dtype=t) for x, t in zip(found, (np.int64, float, float)))
+        return pa.table([docs.column(0), pa.array(sizes), pa.array(n_known), pa.array(base), pa.array(score)], names=schema.names)
+
+    blocks = (
+        docs.select(docs[id], docs[text].alias("__text")).mapInArrow(pack, "texts binary")
+        .select(F.monotonically_increasing_id().alias("block"), "texts").checkpoint()
+    )
+    asked = blocks.mapInArrow(ask, "shard long, block long, keys binary, words binary")
+    answers = asked.groupBy("shard").cogroup(shards.groupBy("shard")).applyInArrow(
+        answer, "shard long, block long, levels binary, counts binary, left binary"
     )
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema)

@@ -83,8 +83,8 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Each document's log10 probability under a model trained without the held-out ones."""
     docs = _table(spark, root, "documents")
     held = fold(F.col("doc_id"), LM_FOLDS) == LM_HELD_FOLD
-    model, words = lm.train(docs.filter(~held))
-    return lm.scores(docs, model, words).select(
+    model, shards = lm.train(docs.filter(~held))
+    return lm.scores(docs, model, shards).select(
         "doc_id", held.alias("held_out"), "n_tokens", "n_known",
         F.lit(model.n).cast("long").alias("train_tokens"), "base_score", "score",
     )

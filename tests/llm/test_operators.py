@@ -8,6 +8,8 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from spinmatch.llm import (
@@ -215,27 +217,53 @@ def test_empty_lines_alone_are_no_repeated_run(spark):
     assert got == {0: texts[0], 1: texts[1], 2: "e\n"}
 
 
-def test_language_model_counts_exactly_and_sums_to_one(spark):
+@pytest.mark.parametrize("shard_tokens", [lm.SHARD_TOKENS, 300])
+def test_language_model_counts_exactly_and_sums_to_one(spark, monkeypatch, shard_tokens):
+    monkeypatch.setattr(lm, "SHARD_TOKENS", shard_tokens)
+    monkeypatch.setattr(lm, "BLOCK_BYTES", shard_tokens * 8)
     texts = random_texts(11, 80, [f"w{i % 50}" for i in range(400)], 60)
     docs = docs_of(spark, texts)
     held = F.col("doc_id") % 7 == 2
-    model, words = lm.train(docs.filter(~held))
-    counts = Counter(w for i, t in enumerate(texts) if i % 7 != 2 for w in lm.tokens(t))
+    model, shards = lm.train(docs.filter(~held))
+    trained = [lm.tokens(t) for i, t in enumerate(texts) if i % 7 != 2]
+    counts = Counter(w for t in trained for w in t)
+    pairs = Counter(p for t in trained for p in zip([lm.END, *t], t))
     n, distinct = sum(counts.values()), len(counts)
     assert (model.n, model.distinct) == (n, distinct)
-    for r in lm.scores(docs, model, words).collect():
+    unseen = lm.DISCOUNT * distinct / n
+    single = {w: (c - lm.DISCOUNT) / n for w, c in counts.items()}
+    assert sum(single.values()) + unseen == pytest.approx(1)
+    rounded = lm.LogFrequencyFilter
+    taken = {p: float(rounded.count_of(rounded.level_of(np.array([c])))[0]) - lm.DISCOUNT for p, c in pairs.items()}
+    left = {w: 1 - sum(t for p, t in taken.items() if p[0] == w) / c for w, c in counts.items()}
+    rows = lm.scores(docs, model, shards).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(len(texts)))
+    for r in rows:
         tokens = lm.tokens(texts[r.doc_id])
         base = sum(math.log10((counts[w] + 1) / (n + distinct + 1)) for w in tokens)
         assert r.base_score == pytest.approx(base)
         assert (r.n_tokens, r.n_known) == (len(tokens), sum(w in counts for w in tokens))
-    unseen = lm.DISCOUNT * distinct / n
-    single = sum((c - lm.DISCOUNT) / n for c in counts.values()) + unseen
-    assert single == pytest.approx(1)
-    after = np.arange(distinct)
-    for before in range(0, distinct, 9):
-        level = model.pairs.levels(lm.pair_keys(np.full(distinct, before), after))
-        paired = np.maximum(model.pairs.count_of(level) - lm.DISCOUNT, 0).sum() / model.counts[before]
-        assert paired + model.left[before] == pytest.approx(1, abs=0.05)
+        own = sum(
+            math.log10(taken.get((h, w), 0) / counts.get(h, 1) + left.get(h, 1) * single.get(w, unseen))
+            for h, w in zip([lm.END, *tokens], tokens)
+        )
+        assert r.score == pytest.approx(own, rel=0.02)
+    filters = {r.shard: cloudpickle.loads(r.held).pairs for r in shards.collect()}
+    assert (len(filters) > 5) == (shard_tokens == 300)
+    after = np.array([xxhash.xxh3_64_intdigest(w) for w in counts], np.uint64)
+    for word in list(counts)[::9]:
+        before = np.full(distinct, xxhash.xxh3_64_intdigest(word), np.uint64)
+        keys = lm.pair_keys(before, after)
+        levels = np.array([filters[s].levels(lm.held_keys(keys[i : i + 1]))[0] for i, s in enumerate(model.shard_of(before, keys))])
+        paired = np.maximum(rounded.count_of(levels) - lm.DISCOUNT, 0).sum() / counts[word]
+        assert paired + left[word] == pytest.approx(1, abs=0.05)
+
+
+def test_language_model_keeps_single_pairs_of_a_large_corpus(spark):
+    docs = docs_of(spark, ["x " * 1_500_000, "left right"])
+    found = lm.scores(docs, *lm.train(docs)).filter("doc_id = 1").first()
+    # The discount leaves half of each pair seen once, a quarter where a text begins.
+    assert found.score > math.log10(0.25 * 0.5 * 0.5)
 
 
 def test_nearest_vectors_equal_brute_force(spark):
@@ -269,9 +297,9 @@ def test_operators_take_empty_tables(spark):
     assert simhash.near_duplicate_groups(empty).count() == 0
     assert phrasededup.without_repeated_passages(empty).count() == 0
     assert linededup.without_repeated_runs(empty).count() == 0
-    model, words = lm.train(empty)
-    assert lm.scores(empty, model, words).count() == 0
-    assert lm.scores(docs_of(spark, ["a b"]), model, words).count() == 1
+    model, shards = lm.train(empty)
+    assert lm.scores(empty, model, shards).count() == 0
+    assert lm.scores(docs_of(spark, ["a b"]), model, shards).count() == 1
 
 
 def test_pipeline_drops_toxic_and_repeated_documents(spark):
