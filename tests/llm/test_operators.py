@@ -211,6 +211,25 @@ def test_line_runs_are_removed_like_by_brute_force(spark):
         assert got[i] == "\n".join(x for j, x in enumerate(lines) if j not in gone)
 
 
+def test_few_lines_of_many_words_are_removed_like_by_brute_force(spark):
+    lines = ["", *(" ".join([f"w{i}"] * n) for i in range(12) for n in (1, 25, 49, 60))]
+    texts = [t for t in random_texts(14, 80, lines, 4, "\n") if t]
+    got = {r.doc_id: r.text for r in linededup.without_repeated_runs(docs_of(spark, texts)).collect()}
+    seen, single = set(), 0
+    for i, text in enumerate(texts):
+        own, gone = text.split("\n"), set()
+        for at in range(len(own)):
+            for size in range(1, min(3, len(own) - at) + 1):
+                run = tuple(own[at : at + size])
+                long = len(" ".join(run).split()) >= 50 and run[0] and run[-1]
+                if any(run) if size == 3 else long:
+                    gone |= set(range(at, at + size)) if run in seen else set()
+                    seen.add(run)
+        single += len(own) < 3 and bool(gone)
+        assert got[i] == "\n".join(x for j, x in enumerate(own) if j not in gone)
+    assert single > 5
+
+
 def test_empty_lines_alone_are_no_repeated_run(spark):
     texts = ["a\n\n\n \nb", "c\n\n\n\nd", "e\n\n\n\nd"]
     got = {r.doc_id: r.text for r in linededup.without_repeated_runs(docs_of(spark, texts)).collect()}
