@@ -42,8 +42,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' token ids in place of their texts."""
-    return bpe.with_tokens(spark, docs)
+    """The documents' token ids in place of their texts, and their places in the mixture.
+
+    Tables of several files are not read in the order they were written in, so readers
+    sort by ``mix_position``.
+    """
+    return bpe.with_tokens(spark, mixing.with_mix_position(docs))
 
 
 STAGES = [

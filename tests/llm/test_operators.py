@@ -331,4 +331,7 @@ def test_pipeline_drops_toxic_and_repeated_documents(spark):
     kept = {r.doc_id for r in rows}
     learned = {i for i in toxic if zlib.crc32(str(i).encode()) % 5}
     assert not kept & learned
+    left = spark.read.parquet(f"{root}/documents.parquet").filter(F.col("doc_id").isin(*kept))
+    places = {r.doc_id: r.mix_position for r in mixing.with_mix_position(left).collect()}
+    assert {r.doc_id: r.mix_position for r in rows} == places
     assert len(kept) > 0.7 * len(set(texts.values()))
