@@ -92,7 +92,8 @@ def best(
         kth = -np.partition(-rough, k - 1, axis=1)[:, k - 1]
         least = kth if least is None else np.maximum(kth, least)
     for i, scores in enumerate(rough):
-        at = np.flatnonzero(scores >= (-np.finfo(float).max if least is None else least[i] - slack[i]))
+        reached = scores >= (-np.inf if least is None else least[i] - slack[i])
+        at = np.flatnonzero(reached & (ids != query_ids[i]))
         exact = (rows[at] * queries[i]).sum(1)
         top = np.lexsort((ids[at], -exact))[:k]
         for column, value in zip(out, (np.full(top.size, query_ids[i]), ids[at][top], exact[top])):

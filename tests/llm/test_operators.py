@@ -304,6 +304,12 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert nearest.nearest(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_few_vectors_are_not_their_own_neighbours(spark):
+    df = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(5)], "vec_id long, embedding array<float>")
+    found = {(r.query_id, r.vec_id) for r in nearest.nearest(df, F.lit(True), 10).collect()}
+    assert found == {(a, b) for a in range(5) for b in range(5) if a != b}
+
+
 def test_hilbert_curve_moves_one_cell_at_a_time():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), -1).reshape(-1, 3)
     path = cells[np.argsort(nearest.hilbert_keys(cells, 3))]
