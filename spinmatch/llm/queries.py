@@ -6,16 +6,21 @@ document, or per query and neighbour for the vector search.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, linededup, lm, mixing, nearest, phrasededup, simhash, toxicity
+from . import bpe, filteraudit, linededup, lm, mixing, nearest, packing, phrasededup, simhash, toxicity
 
 #: Shares of documents kept out of training, by the CRC-32 of the id as text.
 TOXICITY_FOLDS, LM_FOLDS, LM_HELD_FOLD = 5, 7, 2
 SHINGLE_WORDS, MAX_DISTANCE = 3, 2
 PASSAGE_WORDS = 50
 NEIGHBOURS, QUERY_STEP = 20, 20
+SEQUENCE_TOKENS, END_TOKEN = 4096, 1
+#: What separates words: a space, or one of the characters from tab to carriage return.
+BETWEEN_WORDS = r"[\x20\x09-\x0D]+"
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -94,3 +99,43 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The nearest rows of every twentieth vector."""
     vectors = _table(spark, root, "embeddings")
     return nearest.nearest(vectors, F.col("vec_id") % QUERY_STEP == 0, NEIGHBOURS)
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of equal length."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    pieces = packing.tokenized_pieces(spark, docs, tokenizer, SEQUENCE_TOKENS, END_TOKEN).select(
+        "doc_id", "piece", "start", F.size("token_ids").cast("long").alias("length"),
+        packing.checksum_column(F.col("token_ids")).alias("ids_crc32"),
+    )
+    return packing.with_places(pieces, SEQUENCE_TOKENS)
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five quality filters remove per language, for every order they may run in.
+
+    A: few words.  B: words repeat often.  C: many capitals.  D: symbols.  E: the
+    text is a copy of an earlier document's.  Lost documents are those that labels
+    call good, and those they call toxic.
+    """
+    text = F.coalesce("text", F.lit(""))
+    words = F.array_remove(F.split(text, BETWEEN_WORDS), "")
+    capitals = F.length(F.regexp_replace("text", "[^A-Z]+", ""))
+    docs = _table(spark, root, "documents").select(
+        "doc_id", F.coalesce("lang", F.lit("")).alias("part"), F.unhex(F.sha2(text, 256)).alias("digest"),
+        text.alias("text"), F.size(words).alias("words"), F.size(F.array_distinct(words)).alias("distinct"),
+    ).select(
+        "doc_id", "part", "digest",
+        filteraudit.failure_mask([
+            F.col("words") < 100, 100 * F.col("distinct") < 80 * F.col("words"),
+            100 * capitals > 10 * F.length("text"), F.col("text").rlike("[#$%&*|]"),
+        ]).alias("failures"),
+    )
+    labels = _table(spark, root, "labels").groupBy("doc_id").agg(
+        (F.max("quality") == 1).alias("good"), (F.max("toxic") == 1).alias("toxic")
+    )
+    marks = ["good", "toxic"]
+    labelled = docs.join(labels, "doc_id", "left").fillna(False, marks)
+    counts = filteraudit.count_masks(labelled, "doc_id", "digest", "failures", "part", marks, copy_bit=16)
+    return filteraudit.order_steps(counts, "ABCDE", "part", "failures", marks)
