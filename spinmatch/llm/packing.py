@@ -17,6 +17,7 @@ import os
 import zlib
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,8 @@ ship_by_value(__name__)
 
 #: Pieces of one length that are numbered in one task.
 PIECES_PER_TASK = 100_000
-#: Most distinct words whose ids a worker keeps.
-CACHED_WORDS = 500_000
+#: Most distinct words in each of the two generations that a worker keeps.
+CACHED_WORDS = 400_000
 TEXTS_PER_ROUND = 500
 
 
@@ -186,9 +187,11 @@ def with_places(pieces: DataFrame, capacity: int, length: str = "length") -> Dat
 
 
 class WordEncoder:
-    """Token ids of whole texts, for tokenizers that never join text across white space.
+    """Token ids of whole texts, for lower-casing tokenizers that never join text across white space.
 
-    Each distinct word is encoded once and kept, up to ``CACHED_WORDS``.
+    Each distinct word is encoded once and kept.  The store has two generations of
+    up to ``CACHED_WORDS``: a full one becomes the older one, from which words still
+    in use are taken back.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -199,20 +202,57 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+
+    def encode_words(self, words: list[bytes]) -> None:
+        """Encode words and keep them; those of letters alone go in one call."""
+        plain, other = [], []
+        for w in words:
+            (plain if w.decode().isalpha() else other).append(w)
+        joined = b" ".join(plain).decode()
+        ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.int32)
+        cuts = [0, *(np.flatnonzero(self.ends_word[ids]) * 4 + 4).tolist()]
+        if len(cuts) == len(plain) + 1:
+            raw = ids.tobytes()
+            self.known.update((w, raw[a:b]) for w, a, b in zip(plain, cuts, cuts[1:]))
+        else:
+            other += plain
+        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in other], add_special_tokens=False)
+        self.known.update((w, np.array(e.ids, np.int32).tobytes()) for w, e in zip(other, encoded))
+
+    def learn(self, words: set[bytes]) -> None:
+        """Bring words into the store.  Punctuation after a letter or digit is a word of its own."""
+        known, older = self.known, self.older
+        cut = {w: w[:-1] for w in words if w[-1:] in b".,;:!?" and w[-2:-1].isalnum()}
+        needed = (words - cut.keys()).union(cut.values(), [w[-1:] for w in cut]).difference(known)
+        known.update([(w, older[w]) for w in needed if w in older])
+        self.encode_words(list(needed.difference(known)))
+        known.update((w, known[base] + known[w[-1:]]) for w, base in cut.items())
+
+    def split(self, text: str) -> list[bytes]:
+        raw = text.encode()
+        # Special tokens are told from other text by their case.
+        if not any(s in raw.lower() for s in self.special):
+            raw = raw.lower()
+        # Splitting bytes cuts at ASCII white space only.
+        return raw.split()
 
     def encode_batch(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of every text, without special tokens."""
-        # Splitting bytes cuts at ASCII white space only.
-        split = [t.encode().split() for t in texts]
-        new = {w for words in split for w in words if w not in self.known}
+        split = [self.split(t) for t in texts]
+        words = set(chain.from_iterable(split))
+        new = words.difference(self.known)
         if len(self.known) + len(new) > CACHED_WORDS:
-            self.known, new = {}, {w for words in split for w in words}
-        words = list(new)
-        encoded = self.tokenizer.encode_batch([w.decode() for w in words], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, np.int32).tobytes()) for w, e in zip(words, encoded))
-        known = self.known
-        return [np.frombuffer(b"".join([known[w] for w in words]), np.int32) for words in split]
+            self.older, self.known, new = self.known, {}, words
+        if new:
+            self.learn(new)
+        ids = self.known.__getitem__
+        return [np.frombuffer(b"".join(map(ids, words)), np.int32) for words in split]
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
