@@ -10,10 +10,13 @@ evidence and adds one more forgiving level, every level an equi-join:
    and symbols become spaces, runs of white space collapse, outer space is
    trimmed, and the comparison is accent- and case-insensitive (the
    UNICODE_CI_AI collation).  This covers U+2019 for an apostrophe, tabs,
-   double quotes, colons and accents.
+   double quotes, colons and accents,
+5. the words of the names, weighed by their rarity (``wordsearch``), for names
+   that lack a word, have one more or end in a version note.
 
-The lowest level with a hit wins; within a level the lowest hit_rank, then the
-lowest track_id.  Pairs found at no level stay MISSING; null names are ERROR.
+The lowest level with a hit wins; within a level the highest score, then the
+lowest hit_rank, then the lowest track_id.  Levels 1 to 4 score 1.  Pairs found
+at no level stay MISSING; null names are ERROR.
 """
 
 from __future__ import annotations
@@ -22,10 +25,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import MISSING, NAME_COLUMNS
-from .resolve import resolve_fallback
+from ..session import checkpoint_dir
+from .resolve import is_resolved, resolve_fallback
+from .wordsearch import search_by_words
 
-MATCH_RULES = ["exact", "no_apostrophe", "no_hyphen", "normalized"]
+MATCH_RULES = ["exact", "no_apostrophe", "no_hyphen", "normalized", "words"]
 NORMALIZED_LEVEL = 4
+WORDS_LEVEL = 5
 
 
 def normalized_key(name: Column) -> Column:
@@ -50,40 +56,55 @@ def normalized_top_hits(tracks: DataFrame) -> DataFrame:
     return keyed.groupBy("nk_artist", "nk_track").agg(best.alias("nh"))
 
 
-def ranked_search_match(pairs: DataFrame, tracks: DataFrame) -> DataFrame:
-    """Resolve each distinct pair by the best matching level; see the module docstring.
+def _missed(exact: DataFrame) -> DataFrame:
+    return exact.filter(F.col("trackID") == MISSING).select(*NAME_COLUMNS)
 
-    Columns: the names, trackID, returned_artist, artistID, returned_track,
-    match_level (1-4, null for sentinels) and match_rule.
-    """
-    exact = resolve_fallback(pairs.select(*NAME_COLUMNS), tracks)
-    missing = exact.filter(F.col("trackID") == MISSING).select(
-        *[F.col(c).alias(f"_m_{c}") for c in NAME_COLUMNS],
+
+def _normalized_hits(missing: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Hits of the pairs by normalised key: the names and ``hit``."""
+    keyed = missing.select(
+        *NAME_COLUMNS,
         normalized_key(F.col(NAME_COLUMNS[0])).alias("nk_artist"),
         normalized_key(F.col(NAME_COLUMNS[1])).alias("nk_track"),
     )
     # A name of symbols only has an empty key, which says nothing.
-    missing = missing.filter((F.length("nk_artist") > 0) & (F.length("nk_track") > 0))
-    loose = missing.join(normalized_top_hits(tracks), ["nk_artist", "nk_track"]).select(
-        *[f"_m_{c}" for c in NAME_COLUMNS], "nh"
+    keyed = keyed.filter((F.length("nk_artist") > 0) & (F.length("nk_track") > 0))
+    return keyed.join(normalized_top_hits(tracks), ["nk_artist", "nk_track"]).select(
+        *NAME_COLUMNS, F.col("nh").alias("hit")
     )
-    cond = (F.col(NAME_COLUMNS[0]) == F.col(f"_m_{NAME_COLUMNS[0]}")) & (
-        F.col(NAME_COLUMNS[1]) == F.col(f"_m_{NAME_COLUMNS[1]}")
+
+
+def ranked_search_match(pairs: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Resolve each distinct pair by the best matching level; see the module docstring.
+
+    Columns: the names, trackID, returned_artist, artistID, returned_track,
+    match_level (1-5), match_rule and score (above 0, at most 1), null for sentinels.
+    The exact matches are checkpointed, as each later level only takes what they miss.
+    """
+    checkpoint_dir(pairs.sparkSession)
+    exact = resolve_fallback(pairs.select(*NAME_COLUMNS), tracks).checkpoint()
+    normalized = _normalized_hits(_missed(exact), tracks).withColumn("level", F.lit(NORMALIZED_LEVEL)).withColumn(
+        "score", F.lit(1.0)
+    ).checkpoint()
+    left = _missed(exact).join(normalized, NAME_COLUMNS, "left_anti")
+    fields = ["track_id", "track_name", "artist_id", "artist_name"]
+    by_words = search_by_words(left, tracks).select(
+        *NAME_COLUMNS, F.struct(*[F.col(f"hit.{c}").alias(c) for c in fields]).alias("hit"),
+        F.lit(WORDS_LEVEL).alias("level"), "score",
     )
-    merged = exact.join(loose, cond, "left")
-    has_loose = F.col("nh").isNotNull()
-    level = F.when(has_loose, F.lit(NORMALIZED_LEVEL)).otherwise(F.col("attempt"))
-    rule = F.lit(None).cast("string")
-    for number, name in enumerate(MATCH_RULES, start=1):
-        rule = F.when(level == number, F.lit(name)).otherwise(rule)
+    merged = exact.join(normalized.unionByName(by_words), NAME_COLUMNS, "left")
+    loose = F.col("hit").isNotNull()
+    level = F.coalesce("level", "attempt")
+    rule = F.get(F.array(*map(F.lit, MATCH_RULES)), level - 1)
+
+    def either(hit_field: str, column: str) -> Column:
+        return F.when(loose, F.col(f"hit.{hit_field}")).otherwise(F.col(column)).alias(column)
+
     return merged.select(
-        *NAME_COLUMNS,
-        F.when(has_loose, F.col("nh.track_id")).otherwise(F.col("trackID")).alias("trackID"),
-        F.when(has_loose, F.col("nh.artist_name")).otherwise(F.col("returned_artist")).alias("returned_artist"),
-        F.when(has_loose, F.col("nh.artist_id")).otherwise(F.col("artistID")).alias("artistID"),
-        F.when(has_loose, F.col("nh.track_name")).otherwise(F.col("returned_track")).alias("returned_track"),
-        level.cast("int").alias("match_level"),
-        rule.alias("match_rule"),
+        *NAME_COLUMNS, either("track_id", "trackID"), either("artist_name", "returned_artist"),
+        either("artist_id", "artistID"), either("track_name", "returned_track"),
+        level.cast("int").alias("match_level"), rule.alias("match_rule"),
+        F.coalesce("score", F.when(is_resolved(F.col("trackID")), F.lit(1.0))).alias("score"),
     )
 
 
