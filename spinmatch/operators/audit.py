@@ -215,7 +215,10 @@ def artist_consistency(plays: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def row_conservation(plays: DataFrame, catalog: Catalog) -> DataFrame:
-    """Per person: plays and distinct pairs before and after enrichment, and whether they agree."""
+    """Per person: plays and distinct pairs before and after enrichment, and whether they agree.
+
+    Afterwards, rows count if they carry a match outcome; every pair has one, found or not.
+    """
     tagged = plays if PERSON in plays.columns else tag_person(plays)
     pp = person_pair_counts(tagged)
     plays_in = pp.groupBy(PERSON).agg(
@@ -223,15 +226,15 @@ def row_conservation(plays: DataFrame, catalog: Catalog) -> DataFrame:
         F.count(F.lit(1)).alias("pairs_in"),
     )
     history = enrich_history(tagged, catalog, features=True, artists=True)
-    plays_out = history.groupBy(PERSON).agg(F.count(F.lit(1)).alias("plays_out"))
+    plays_out = history.groupBy(PERSON).agg(F.count("trackID").alias("plays_out"))
     pairs_all = enrich_pairs(pp.select(*NAME_COLUMNS).distinct(), catalog, features=True, artists=True)
     matched = pp.select(PERSON, *NAME_COLUMNS).join(
-        pairs_all.select(*[F.col(c).alias(f"_p_{c}") for c in NAME_COLUMNS]),
+        pairs_all.select(*[F.col(c).alias(f"_p_{c}") for c in NAME_COLUMNS], "trackID"),
         F.col(NAME_COLUMNS[0]).eqNullSafe(F.col(f"_p_{NAME_COLUMNS[0]}"))
         & F.col(NAME_COLUMNS[1]).eqNullSafe(F.col(f"_p_{NAME_COLUMNS[1]}")),
         "inner",
     )
-    pairs_out = matched.groupBy(PERSON).agg(F.count(F.lit(1)).alias("pairs_out"))
+    pairs_out = matched.groupBy(PERSON).agg(F.count("trackID").alias("pairs_out"))
 
     def on_person(a: DataFrame, b: DataFrame, how: str) -> DataFrame:
         b2 = b.withColumnRenamed(PERSON, "_b_person")

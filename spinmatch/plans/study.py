@@ -19,7 +19,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -232,6 +232,23 @@ def enrich_study(
     return StudyRun(mode, enriched.select(*columns), written, skipped, n_ignored)
 
 
+def read_entries_as_text(spark: SparkSession, out_dir: str, columns: list[str]) -> DataFrame:
+    """Every data row of every committed entry, cells as written, and the ``entry_person`` it is filed under.
+
+    Entries are found by pattern.  Rows that lack cells have nulls for them.
+    """
+    options = dict(tsv.TSV_READ_OPTIONS, mode="PERMISSIVE")
+    schema = StructType([StructField(c, StringType()) for c in columns])
+    rows = spark.read.options(**options).schema(schema).csv(f"{out_dir.rstrip('/')}/?*{tsv.ENTRY_SUFFIX}")
+    return rows.select("*", _entry_person().alias("entry_person"))
+
+
+def _entry_person() -> Column:
+    """The person whose entry a row was read from."""
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.regexp_extract(path, r"/([^/]+)_hydrated\.tsv(/|$)", 1)
+
+
 def output_inventory(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per committed entry of an output folder: personID, path and the data rows it holds.
 
@@ -245,9 +262,7 @@ def output_inventory(spark: SparkSession, out_dir: str) -> DataFrame:
     if not entries.isEmpty():
         options = dict(tsv.TSV_READ_OPTIONS, mode="PERMISSIVE")
         rows = spark.read.options(**options).csv(f"{out_dir.rstrip('/')}/?*{tsv.ENTRY_SUFFIX}")
-        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-        entry = F.regexp_extract(path, r"/([^/]+)_hydrated\.tsv(/|$)", 1)
-        counts = rows.select(entry.alias(PERSON)).groupBy(PERSON).agg(
+        counts = rows.select(_entry_person().alias(PERSON)).groupBy(PERSON).agg(
             F.count(F.lit(1)).alias("n_rows")
         )
     if counts is None:

@@ -15,13 +15,22 @@ other files go through Spark's own text source.
 from __future__ import annotations
 
 import fnmatch
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    AtomicType,
+    DataType,
+    IntegerType,
+    IntegralType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from .._shipping import ship_by_value
 from ..functions.names import HISTORY_SUFFIX, person_id_of
@@ -63,7 +72,7 @@ def _folders(spark: SparkSession, root: str, folders: list[str] | None) -> list[
     return out
 
 
-def _unindexed_files(spark: SparkSession, folder_uri: str, glob: str) -> list[tuple[str, str]]:
+def _unindexed_files(spark: SparkSession, folder_uri: str, globs: Sequence[str]) -> list[tuple[str, str]]:
     """(uri, name) of files that Spark's file sources skip: hidden names and empty files."""
     fs, _ = _hadoop_fs(spark, folder_uri)
     jvm = spark.sparkContext._jvm
@@ -71,7 +80,7 @@ def _unindexed_files(spark: SparkSession, folder_uri: str, glob: str) -> list[tu
     for st in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{folder_uri}/*")) or []:
         name = st.getPath().getName()
         skipped = name.startswith(("_", ".")) or st.getLen() == 0
-        if skipped and st.isFile() and fnmatch.fnmatchcase(name, glob):
+        if skipped and st.isFile() and any(fnmatch.fnmatchcase(name, glob) for glob in globs):
             out.append((st.getPath().toString(), name))
     return out
 
@@ -106,7 +115,7 @@ def list_export_files(spark: SparkSession, root: str, folders: list[str] | None
         # binaryFile gives paths as they are; only _metadata.file_path is URL-encoded.
         listed = spark.read.format("binaryFile").load(uri).select("path")
         parts.append(_direct_children(listed, folder))
-        hidden = _unindexed_files(spark, uri, "*")
+        hidden = _unindexed_files(spark, uri, ["*"])
         if hidden:
             rows = [(p, f"{folder}/{n}", folder, n) for p, n in hidden]
             parts.append(spark.createDataFrame(rows, LISTING_SCHEMA))
@@ -146,18 +155,22 @@ def glob_escape(text: str) -> str:
     return "".join("\\" + c if c in "\\[]{}*?^-," else c for c in text)
 
 
-def read_bodies(spark: SparkSession, root: str, folder: str, glob: str = "*" + HISTORY_SUFFIX) -> DataFrame:
-    """Whole UTF-8 bodies (source_file, body) of the files of ``folder`` matching ``glob``."""
+def read_bodies(spark: SparkSession, root: str, folder: str, *globs: str) -> DataFrame:
+    """Whole UTF-8 bodies (source_file, body) of the files of ``folder`` matching any of ``globs``.
+
+    Without any, all history files are read.
+    """
+    globs = globs or ("*" + HISTORY_SUFFIX,)
     parts = []
     for name, uri in _folders(spark, root, [folder]):
         text = (
             spark.read.option("encoding", "UTF-8")
-            .option("pathGlobFilter", glob)
+            .option("pathGlobFilter", globs[0] if len(globs) == 1 else "{" + ",".join(globs) + "}")
             .text(uri, wholetext=True)
             .select(_decoded(F.col("_metadata.file_path")).alias("path"), F.col("value").alias("body"))
         )
         parts.append(_with_source(text, name))
-        hidden = _unindexed_files(spark, uri, glob)
+        hidden = _unindexed_files(spark, uri, globs)
         if hidden:
             paths = spark.createDataFrame(
                 [(p, f"{name}/{n}") for p, n in hidden], "path string, source_file string"
@@ -177,16 +190,26 @@ def _with_source(text: DataFrame, folder: str) -> DataFrame:
     )
 
 
+def _typed(text: Column, kind: DataType) -> Column:
+    """The value a JSON scalar's text stands for, null if it fits the type in no way."""
+    if isinstance(kind, IntegralType):
+        return F.coalesce(text.try_cast(kind), text.try_cast("double").try_cast(kind))
+    return text.try_cast(kind)
+
+
 def checked_records(body: Column, schema: StructType) -> tuple[Column, Column]:
     """The records of a body, and whether it is a well-formed JSON array of objects.
 
     The body is parsed inside an object with a field after it.  So content after
-    the array, a second array, a truncated or an empty body all show, and
-    elements that don't fit the schema are reported in the corrupt-record field.
+    the array, a second array, a truncated or an empty body all show, and so do
+    elements that are no objects.  Scalars are read as text first, so a value of
+    another type than declared, such as a length of 1234.5, doesn't spoil its file.
     """
     corrupt = "_malformed"
+    scalar = {f.name for f in schema if isinstance(f.dataType, AtomicType)}
+    text = StructType([StructField(f.name, StringType() if f.name in scalar else f.dataType) for f in schema])
     whole = StructType([
-        StructField("a", ArrayType(schema)), StructField("z", IntegerType()), StructField(corrupt, StringType()),
+        StructField("a", ArrayType(text)), StructField("z", IntegerType()), StructField(corrupt, StringType()),
     ])
     parsed = F.from_json(
         F.concat(F.lit('{"a":'), body, F.lit(',"z":1}')), whole,
@@ -196,7 +219,10 @@ def checked_records(body: Column, schema: StructType) -> tuple[Column, Column]:
         parsed[corrupt].isNull() & (parsed["z"] == 1) & parsed["a"].isNotNull()
         & F.forall(parsed["a"], lambda r: r.isNotNull())
     )
-    return parsed["a"], F.coalesce(good, F.lit(False))
+    records = F.transform(parsed["a"], lambda r: F.struct(*[
+        (_typed(r[f.name], f.dataType) if f.name in scalar else r[f.name]).alias(f.name) for f in schema
+    ]))
+    return records, F.coalesce(good, F.lit(False))
 
 
 def parse_records(

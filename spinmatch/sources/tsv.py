@@ -34,6 +34,8 @@ log = logging.getLogger("spinmatch.tsv")
 NULL_CELL = "NA"
 ENTRY_SUFFIX = "_hydrated.tsv"
 POOLED_ENTRY = "hydrated.tsv"
+# Partition column of staged entries.
+STAGED_PERSON = "_entry_person"
 # Entries committed at once; each commit is a rename on the file system.
 COMMIT_THREADS = 16
 
@@ -111,34 +113,25 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def write_per_person(
+def stage_per_person(
     df: DataFrame,
-    out_dir: str,
+    folder: str,
     order: list[str] | None = None,
     columns: list[str] | None = None,
-    on_commit: Callable[[str], None] | None = None,
     person_counts: DataFrame | None = None,
     split_rows: int = SPLIT_ROWS,
-    replace: bool = False,
-) -> list[str]:
-    """Write one entry per person of ``df`` into ``out_dir`` and return the people committed.
+) -> None:
+    """Write one folder per person of ``df`` into the new ``folder``; ``staged_entries`` lists them.
 
     Rows go to tasks by person, so a person's entry is usually one part file.
     A person with more than ``split_rows`` rows (by ``person_counts`` of
     (personID, n_plays); computed from ``df`` when not given) is split by a
     salt from the first ``order`` column, about one task per ``split_rows``
     rows.  The list of such people is broadcast; it has less than one entry per
-    ``split_rows`` rows of the whole table.  Within each task rows are sorted by ``order``, so a file's records
-    stay together and in order.  ``columns`` are the columns written (all by
-    default); ``order`` columns need not be among them.  Only the people
-    written by this call are touched.  An entry that already exists is left as
-    it is; with ``replace`` the new one takes its place, and the old one is moved
-    to a folder ``_replaced-<id>`` beside the entries.  ``on_commit`` is called after each person's entry is in place.
+    ``split_rows`` rows of the whole table.  Within each task rows are sorted by
+    ``order``, so a file's records stay together and in order.
     """
-    spark = df.sparkSession
     order = order or []
-    staging = f"{out_dir.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-    part = "_entry_person"
     columns = columns or df.columns
     if person_counts is None:
         person_counts = df.groupBy(PERSON).agg(F.count(F.lit(1)).alias("n_plays"))
@@ -152,27 +145,52 @@ def write_per_person(
     # already met and no second sort can reorder a file's records.
     staged = (
         df.join(hot, F.col(PERSON) == F.col("_hot_person"), "left")
-        .withColumn(part, F.col(PERSON))
+        .withColumn(STAGED_PERSON, F.col(PERSON))
         .withColumn("_salt", salt)
-        .repartition(F.col(part), F.col("_salt"))
-        .sortWithinPartitions(part, *order)
-        .select(*columns, part)
+        .repartition(F.col(STAGED_PERSON), F.col("_salt"))
+        .sortWithinPartitions(STAGED_PERSON, *order)
+        .select(*columns, STAGED_PERSON)
     )
-    (
-        _writer(staged)
-        .partitionBy(part)
-        .mode("errorifexists")
-        .csv(staging)
-    )
-    fs, staging_path, jvm = _fs(spark, staging)
-    prefix = f"{part}="
+    _writer(staged).partitionBy(STAGED_PERSON).mode("errorifexists").csv(folder)
+
+
+def staged_entries(spark: SparkSession, folder: str) -> list[tuple[str, object]]:
+    """(person, Hadoop path) of every entry in a folder of staged ones."""
+    fs, path, _ = _fs(spark, folder)
+    prefix = f"{STAGED_PERSON}="
     # Spark encodes the folder names, so the listed paths are kept as they are.
-    staged_people = [
+    return [
         (unquote(st.getPath().getName()[len(prefix):]), st.getPath())
-        for st in fs.listStatus(staging_path)
+        for st in fs.listStatus(path)
         if st.isDirectory() and st.getPath().getName().startswith(prefix)
     ]
 
+
+def write_per_person(
+    df: DataFrame,
+    out_dir: str,
+    order: list[str] | None = None,
+    columns: list[str] | None = None,
+    on_commit: Callable[[str], None] | None = None,
+    person_counts: DataFrame | None = None,
+    split_rows: int = SPLIT_ROWS,
+    replace: bool = False,
+) -> list[str]:
+    """Write one entry per person of ``df`` into ``out_dir`` and return the people committed.
+
+    See ``stage_per_person`` for how rows are dealt to tasks.  ``columns`` are the
+    columns written (all by default); ``order`` columns need not be among them.
+    Only the people written by this call are touched.  An entry that already
+    exists is left as it is; with ``replace`` the new one takes its place, and the old
+    one is moved to a folder ``_replaced-<id>`` beside the entries.  ``on_commit`` is
+    called after each person's entry is in place.
+    """
+    spark = df.sparkSession
+    staging = f"{out_dir.rstrip('/')}/_staging-{uuid.uuid4().hex}"
+    stage_per_person(df, staging, order, columns, person_counts, split_rows)
+    fs, staging_path, jvm = _fs(spark, staging)
+    staged_people = staged_entries(spark, staging)
+
     replaced = f"{out_dir.rstrip('/')}/_replaced-{uuid.uuid4().hex}"
 
     def commit(person: str, src) -> bool:

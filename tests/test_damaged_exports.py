@@ -12,6 +12,7 @@ RECORD = '{"endTime": "2024-01-01 10:00", "artistName": "A", "trackName": "T", "
 BODIES = {
     "good": (f"[{RECORD}]", "ok"),
     "pretty": (f"[\n  {RECORD},\n  {RECORD}\n]\n", "ok"),
+    "odd_values": (f'[{RECORD[:-2]}1234.5}}, {{"msPlayed": "x", "artistName": 7}}, {{}}]', "ok"),
     "none": ("[]", "empty"),
     "zero_bytes": ("", "malformed"),
     "blank": ("  \n", "malformed"),
@@ -41,6 +42,13 @@ def test_read_fails_exactly_when_malformed(spark, scratch, kind):
         assert records.count() == row.n_records
 
 
+def test_records_with_values_of_another_type_keep_what_fits(spark):
+    body = '[{"msPlayed": 1234.5, "artistName": 7}, {"msPlayed": "x"}, {"msPlayed": 9007199254740993}]'
+    bodies = spark.createDataFrame([("main/a.json", body)], "source_file string, body string")
+    rows = history.parse_records(bodies).orderBy("file_pos").collect()
+    assert [(r.msPlayed, r.artistName) for r in rows] == [(1234, "7"), (None, None), (9007199254740993, None)]
+
+
 def test_writer_takes_any_id_and_replaces_only_its_people(spark, scratch):
     out = f"{scratch}/out"
     first = [("José", "x"), ("Anna Maria", "x"), ("a+b", "x"), ("50%", "x")]
