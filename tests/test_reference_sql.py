@@ -4,12 +4,12 @@ import os
 
 import pytest
 
-from spinmatch.plans import catalog_jobs, curation_jobs, export_jobs, report_jobs
+from spinmatch.plans import catalog_jobs, curation_jobs, export_jobs, listening_jobs, report_jobs
 
 from .conftest import data_root
 from .oracle import assert_same
 
-MODULES = [catalog_jobs, report_jobs, export_jobs, curation_jobs]
+MODULES = [catalog_jobs, report_jobs, export_jobs, curation_jobs, listening_jobs]
 
 
 def _jobs():

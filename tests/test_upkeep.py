@@ -68,13 +68,12 @@ def test_only_people_with_new_files_are_rewritten(spark, scratch, catalog):
     assert sorted(os.listdir(out)) == listing
 
 
-@pytest.mark.parametrize("moves", range(1, 7))
+@pytest.mark.parametrize("moves", range(7))
 def test_a_stop_between_any_two_steps_is_completed(spark, scratch, catalog, monkeypatch, moves):
     root, out = f"{scratch}/in", f"{scratch}/out"
     for person in ("P1", "P2"):
         deliver(root, f"{person}_StreamingHistory_music_0.json", ["One"])
     refresh(spark, root, out, catalog)
-    old = entries(spark, out)
     for person in ("P1", "P2"):
         deliver(root, f"{person}_StreamingHistory_music_1.json", ["Two"])
     real, done = publish._move, []
@@ -90,9 +89,12 @@ def test_a_stop_between_any_two_steps_is_completed(spark, scratch, catalog, monk
     with pytest.raises(KeyboardInterrupt):
         refresh(spark, root, out, catalog)
     monkeypatch.setattr(publish, "_move", real)
-    assert set(entries(spark, out)) >= set() and len(old) == 2
+    # Whatever is in place is one version as a whole: one file's play, or both files' plays.
+    held = [r[0] for r in entries(spark, out)]
+    assert {held.count(p) for p in held} <= {1, 2}
     people, written = refresh(spark, root, out, catalog)
-    assert people == {"P1": "kept", "P2": "kept"} and written == []
+    # The first move decides: without it nothing has happened yet.
+    assert set(people.values()) == {"kept" if moves else "refreshed"} and len(written) == (0 if moves else 2)
     assert len(entries(spark, out)) == 4
 
 
