@@ -37,7 +37,7 @@ def test_groups_equal_union_find(spark):
     rows = [(f"n{rng.randrange(60)}", f"i{rng.randrange(80):02}") for _ in range(70)]
     rows += [(f"c{i // 2}", f"z{(i + 1) // 2:03}") for i in range(120)]  # one long chain
     df = spark.createDataFrame([*rows, *rows[:5], ("n1", None), (None, "lone")], "artistName string, artistID string")
-    got = groups_of(df)
+    got = groups_of(artist_identity_groups(df))
     assert got.pop("lone") == ("lone", 1, 0)
     assert got == union_find(rows)
 
