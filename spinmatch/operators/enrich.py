@@ -8,6 +8,7 @@ large play table.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -25,7 +26,7 @@ from ..schemas import (
 )
 from ..session import checkpoint_dir
 from ..tables import Catalog
-from .resolve import distinct_pairs, is_resolved, resolve_fallback
+from .resolve import distinct_pairs, is_resolved, resolve_fallback, wanted_tracks
 from .skew import HOT_SHARE, SPLIT_ROWS, salted_left_join, spread_key
 
 
@@ -245,10 +246,22 @@ def enrich_history(
     return joined.select(*play_cols, *block_columns(features, artists), *tail)
 
 
+def enrich_few_plays(plays: DataFrame, catalog: Catalog, features: bool = False, artists: bool = False) -> DataFrame:
+    """``enrich_history`` for few plays beside the catalogue, such as one person's.
+
+    Only the tracks that their pairs can hit are grouped and ranked.
+    """
+    checkpoint_dir(plays.sparkSession)
+    counts = distinct_pairs(plays, with_counts=True).checkpoint()
+    few = replace(catalog, tracks=wanted_tracks(counts, catalog.tracks))
+    return enrich_history(plays, few, features, artists, pair_counts=counts)
+
+
 __all__ = [
     "artist_dimension",
     "drop_empty_payloads",
     "drop_link_columns",
+    "enrich_few_plays",
     "enrich_history",
     "enrich_pairs",
     "enrich_tracks",

@@ -130,6 +130,21 @@ def search_queries(pairs: DataFrame, removals: Sequence[str] = FALLBACK_REMOVALS
     )
 
 
+def wanted_tracks(
+    pairs: DataFrame, tracks: DataFrame, removals: Sequence[str] = FALLBACK_REMOVALS
+) -> DataFrame:
+    """The catalogue rows that some lookup of the pairs can hit.
+
+    Saves grouping the whole catalogue for a few new pairs.  When most of it is wanted,
+    this only adds a join.  ``pairs`` are read once more, so materialise them first.
+    """
+    names = pairs.select(F.inline(F.array(*attempt_names(removals)))).select(
+        match_key(F.col("artist")).alias("_artist"), match_key(F.col("track")).alias("_track")
+    )
+    same = (match_key(F.col("artist_name")) == F.col("_artist")) & (match_key(F.col("track_name")) == F.col("_track"))
+    return tracks.join(names, same, "left_semi")
+
+
 def resolve_fallback(
     pairs: DataFrame,
     tracks: DataFrame,
@@ -145,7 +160,8 @@ def resolve_fallback(
     Plan: every pair is expanded to its attempt keys, where a fallback that
     leaves both names unchanged is dropped (it cannot hit where attempt 1
     missed).  One equi-join against the first hits, then one aggregation per
-    pair keeps the hit of the lowest attempt.
+    pair keeps the hit of the lowest attempt.  Where the pairs are few beside the
+    catalogue, pass it through ``wanted_tracks`` first.
     """
     extra = [c for c in pairs.columns if c not in NAME_COLUMNS]
     a, t = F.col(ARTIST), F.col(TRACK)

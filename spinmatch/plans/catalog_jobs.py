@@ -15,6 +15,7 @@ from ..operators.enrich import (
     drop_empty_payloads,
     drop_link_columns,
     enrich_history,
+    enrich_pairs,
     enrich_tracks,
     enrich_tracks_nested,
     feature_dimension,
@@ -37,7 +38,8 @@ from ..operators.resolve import (
     top1_hit,
 )
 from ..functions.names import top_folder
-from ..schemas import FEATURE_COLUMNS, LINK_COLUMNS, PERSON
+from ..schemas import FEATURE_COLUMNS, LINK_COLUMNS, NAME_COLUMNS, PERSON
+from ..session import checkpoint_dir
 from ..tables import ARTIST_CATALOG, TRACK_FEATURES, Catalog, play_log, read_table
 
 
@@ -318,8 +320,11 @@ ENRICH_TRACKS_ALL_SQL = f"WITH {_ENRICHED_ALL_CTE} SELECT * FROM enriched"
 
 def join_back_to_plays_from_tables(spark: SparkSession, root: str) -> DataFrame:
     plays = _plays(spark, root)
-    pairs = enrich_tracks(plays, Catalog.load(spark, root))
-    return join_back_to_plays(plays, pairs)
+    checkpoint_dir(spark)
+    # Counted once: the counts are what is resolved, and they tell which pairs to split.
+    counts = distinct_pairs(plays, with_counts=True).checkpoint()
+    pairs = enrich_pairs(counts.select(*NAME_COLUMNS), Catalog.load(spark, root))
+    return join_back_to_plays(plays, pairs, pair_counts=counts)
 
 
 JOIN_BACK_TO_PLAYS_SQL = f"""

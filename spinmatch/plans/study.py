@@ -25,7 +25,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..functions.names import HISTORY_SUFFIX, base_name, person_id_of
 from ..operators import audit
-from ..operators.enrich import enrich_history, enrich_pairs
+from ..operators.enrich import enrich_few_plays, enrich_history, enrich_pairs
 from ..operators.resolve import distinct_pairs
 from ..schemas import NAME_COLUMNS, PERSON, PLAY_RECORD_SCHEMA_WITH_EPISODE, block_columns
 from ..session import checkpoint_dir
@@ -284,7 +284,7 @@ def enrich_person(
 ) -> DataFrame:
     """Enrich one person's files and write their entry, even if it already exists."""
     plays = history.read_history(spark, root, folder, person=person)
-    enriched = enrich_history(plays, catalog, features, artists)
+    enriched = enrich_few_plays(plays, catalog, features, artists)
     # The entry has the study's columns, and a file's records stay together and in order.
     tsv.write_entry(
         enriched.repartition("source_file").sortWithinPartitions("source_file", "file_pos")
