@@ -13,9 +13,9 @@ A passage is ``window_words`` consecutive words.  The work takes three steps:
    its words, is found, and every word covered by a passage that a smaller id has
    is deleted.
 
-Passages are judged on the input.  Ids are taken to be unique.  Defined results:
-null texts have no words; documents without an id come last, in the order of a
-hash of their texts.
+Passages are judged on the input.  Defined results: null texts have no words;
+documents without an id come last, in the order of a hash of their texts.  Rows that
+share an id are no earlier documents to each other, and each keeps its own text.
 """
 
 from __future__ import annotations
@@ -38,7 +38,13 @@ PHRASE_WORDS = 8
 SHARD_DOCUMENTS = 1000
 WORDS_AT_ONCE = 500_000
 CACHED_HASHES = 300_000
-WHOLE_TEXT = -1
+#: Starts carry a key of their text in the upper bits, as several texts can share an id.
+START_BITS = 31
+WHOLE_TEXT = 2**START_BITS - 1
+
+
+def text_key(words: list[bytes]) -> int:
+    return xxhash.xxh3_64_intdigest(b" ".join(words)) >> 32 << START_BITS
 
 
 def copy_mark(words: list[bytes]) -> str:
@@ -150,7 +156,7 @@ def without_repeated_passages(
             if (mark := copy_mark(words)) in marks:
                 passages.append(xxhash.xxh3_64_intdigest(mark))
                 places.append(np.array([place]))
-                starts.append(np.array([WHOLE_TEXT]))
+                starts.append(np.array([text_key(words) | WHOLE_TEXT]))
                 if marks[mark] < place:
                     continue
             at = located_passages(found, words, hashes, window_words)
@@ -159,18 +165,20 @@ def without_repeated_passages(
             spans = zip(begins[at].tolist(), (ends[at + window_words - 1] - 1).tolist())
             passages += [xxhash.xxh3_64_intdigest(joined[b:e]) for b, e in spans]
             places.append(np.full(at.size, place))
-            starts.append(at)
+            starts.append(text_key(words) | at)
         return pa.table({
             "place": pa.array(np.concatenate(places) if places else [], pa.int64()),
-            "start": pa.array(np.concatenate(starts) if starts else [], pa.int32()),
+            "start": pa.array(np.concatenate(starts) if starts else [], pa.int64()),
             "passage": pa.array(np.array(passages, np.uint64).view(np.int64)),
         })
 
     candidates = dealt.groupBy("shard").cogroup(recurring.groupBy("shard")).applyInArrow(
-        locate, "place long, start int, passage long"
+        locate, "place long, start long, passage long"
     )
-    first = candidates.groupBy("passage").agg(F.min("place").alias("first"))
-    repeated = candidates.join(first, "passage").filter("place > first").select(
+    first = candidates.groupBy("passage").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    # Joined on a number made from the passage, so that a very common one can be split across tasks.
+    first = first.filter("first < last").select(F.expr("passage ^ 1").alias("same"), "first")
+    repeated = candidates.join(first, F.expr("passage ^ 1 = same")).filter("place > first").select(
         shard_of(F.col("place")).alias("shard"), "place", "start"
     )
 
@@ -181,7 +189,9 @@ def without_repeated_passages(
         for place, body in zip(own.column("place").to_pylist(), own.column("text").to_pylist()):
             words = (body or "").encode().split()
             at = starts[np.searchsorted(places, place) : np.searchsorted(places, place, "right")]
-            if at.size and at.min() == WHOLE_TEXT:
+            if at.size:
+                at = at[at >> START_BITS << START_BITS == text_key(words)] & WHOLE_TEXT
+            if at.size and at.max() == WHOLE_TEXT:
                 at = np.arange(len(words) - window_words + 1)
             cover = np.zeros(len(words) + 1, np.int64)
             np.add.at(cover, at, 1)
