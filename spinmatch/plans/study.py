@@ -140,6 +140,35 @@ class StudyRun:
     written: list[str] = field(default_factory=list)
     skipped: DataFrame | None = None
     n_ignored_files: int = 0
+    report: DataFrame | None = None
+
+
+REPORT_COUNTS = ["n_records", "found", "missing", "errors"]
+
+
+def people_report(people: DataFrame, skipped: DataFrame, pp: DataFrame, resolved: DataFrame) -> DataFrame:
+    """What a run did for each of ``people``: status, records read and name pairs by outcome.
+
+    ``skipped`` lists people finished before, whose counts are null.  People without any record
+    are 'empty'.  ``pp`` holds the (person, pair) counts of the others, ``resolved`` their pairs.
+    """
+    records = pp.groupBy(PERSON).agg(F.sum("n_plays").alias("n_records"))
+    counts = records.join(audit.match_summary(pp, None, pp=pp, resolved=resolved), PERSON)
+    done = skipped.select(PERSON, F.lit(True).alias("_done")).distinct()
+    status = F.when(F.col("_done"), "skipped").when(F.col("n_records").isNull(), "empty").otherwise("written")
+    return people.join(done, PERSON, "left").join(counts, PERSON, "left").select(
+        PERSON, status.alias("status"),
+        *[F.when(F.col("_done").isNull(), F.coalesce(c, F.lit(0).cast("long"))).alias(c) for c in REPORT_COUNTS],
+    )
+
+
+def pooled_report(counts: DataFrame, resolved: DataFrame) -> DataFrame:
+    """The same for a run without person ids: one row, personID null."""
+    records = F.coalesce(counts.agg(F.sum("n_plays")).scalar(), F.lit(0).cast("long"))
+    return audit.match_counts(resolved).select(
+        F.lit(None).cast("string").alias(PERSON), F.when(records == 0, "empty").otherwise("written").alias("status"),
+        records.alias("n_records"), "found", "missing", "errors",
+    )
 
 
 def study_mode(spark: SparkSession, root: str, folder: str, suffix: str = HISTORY_SUFFIX) -> tuple[str, int]:
