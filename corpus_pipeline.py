@@ -17,8 +17,8 @@ from spinmatch.session import checkpoint_dir
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity score does not reject."""
-    scored = toxicity.with_scores(docs, queries.learned_toxicity(spark, sf_dir))
-    return scored.filter("score < 0.5").select(docs.columns)
+    scored = toxicity.with_scores(docs, queries.learned_toxicity(spark, sf_dir), score="__toxicity")
+    return scored.filter("__toxicity < 0.5").select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
