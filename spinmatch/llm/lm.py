@@ -55,7 +55,7 @@ PROBES = 6
 BITS_PER_ITEM = 12
 BLOCK_BYTES = 8_000_000
 #: Within a shard, so many bits tell pairs apart far better than the filter does.
-KEY_BITS = 40
+KEY_BITS = 32
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -312,7 +312,8 @@ def left_over(taken: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def scores(docs: DataFrame, model: WordPairModel, shards: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``(id, n_tokens, n_known, base_score, score)`` of every text, as log10 probabilities.
 
-    ``base_score`` is that of single words with one added to every count.
+    ``base_score`` is that of single words with one added to every count.  Reading ``docs``
+    again must give the same rows in the same order, as tables do; checkpoint other input.
     """
     checkpoint_dir(docs.sparkSession)
     # Pickled with its class, so that executors need not have this package.
@@ -378,7 +379,9 @@ def scores(docs: DataFrame, model: WordPairModel, shards: DataFrame, id: str = "
 
     blocks = (
         docs.select(docs[id], docs[text].alias("__text")).mapInArrow(pack, "texts binary")
-        .select(F.monotonically_increasing_id().alias("block"), "texts").checkpoint()
+        .select(F.monotonically_increasing_id().alias("block"), "texts")
+        # Texts are shuffled once: asking and finishing read the same exchange.
+        .repartition("block")
     )
     asked = blocks.mapInArrow(ask, "shard long, block long, keys binary, words binary")
     answers = asked.groupBy("shard").cogroup(shards.groupBy("shard")).applyInArrow(
