@@ -46,6 +46,7 @@ from .winnowing import mix
 ship_by_value(__name__)
 
 END = b"\n"
+END_HASH = np.uint64(xxhash.xxh3_64_intdigest(END))
 #: A word is frequent from this share of all tokens and this part of a shard.
 WORD_SHARE, SHARD_PART = 2e-6, 1 / 16
 SHARD_TOKENS = 1_000_000
@@ -58,14 +59,21 @@ BLOCK_BYTES = 8_000_000
 KEY_BITS = 32
 
 
-def tokens(text: str | None) -> list[bytes]:
-    return [*(text or "").encode().lower().split(), END]
-
-
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all tokens of the texts, and how many each text has."""
-    found = [np.array([xxhash.xxh3_64_intdigest(w) for w in tokens(t.as_py())], np.uint64) for t in texts]
-    return np.concatenate([np.zeros(0, np.uint64), *found]), np.array([x.size for x in found], np.int64)
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    ends = lists.offsets.to_numpy().astype(np.int64) - lists.offsets[0].as_py()
+    words = lists.flatten().dictionary_encode()
+    _, cuts, data = words.dictionary.buffers()
+    cuts = np.frombuffer(cuts or b"", np.int32)[: len(words.dictionary) + 1].tolist()
+    data = data.to_pybytes() if data else b""
+    hashes = np.array([xxhash.xxh3_64_intdigest(data[b:e]) for b, e in zip(cuts, cuts[1:])], np.uint64)
+    # White space at either end of a text leaves an empty word there.
+    real = np.diff(cuts) > 0
+    at = words.indices.to_numpy()
+    kept = real[at]
+    ends = np.r_[0, np.cumsum(kept)][ends]
+    return np.insert(hashes[at[kept]], ends[1:], END_HASH), np.diff(ends) + 1
 
 
 def pair_keys(before: np.ndarray, after: np.ndarray) -> np.ndarray:
@@ -91,6 +99,17 @@ def sums(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     return keys[starts], *(np.add.reduceat(v[order], starts) if keys.size else v for v in values)
 
 
+def side_by_side(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order in which equal keys follow each other, and where each run of them starts.
+
+    Sorting numbers is ten times as fast as finding their order, so places take the keys'
+    lowest bits.  Keys that differ only there may come mixed, and so in several runs.
+    """
+    low = np.uint64((1 << keys.size.bit_length()) - 1)
+    order = (np.sort(keys & ~low | np.arange(keys.size, dtype=np.uint64)) & low).astype(np.int64)
+    return order, np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+
+
 class LogFrequencyFilter:
     """Quantised counts of 64-bit keys."""
 
@@ -103,7 +122,7 @@ class LogFrequencyFilter:
         for tag in range(1, self.top + 1):
             first, step = self.hashes(keys[levels >= tag], tag)
             for i in range(PROBES):
-                bits[(first + np.uint64(i) * step) % self.size] = True
+                bits[self.place(first + np.uint64(i) * step)] = True
         self.bits = np.packbits(bits, bitorder="little")
 
     @staticmethod
@@ -121,7 +140,7 @@ class LogFrequencyFilter:
         for tag in range(1, self.top + 1):
             first, step = self.hashes(keys[live], tag)
             for i in range(PROBES):
-                at = (first + np.uint64(i) * step) % self.size
+                at = self.place(first + np.uint64(i) * step)
                 hit = self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 > 0
                 live, first, step = live[hit], first[hit], step[hit]
             out[live] = tag
@@ -129,6 +148,10 @@ class LogFrequencyFilter:
                 break
         return out
 
+    def place(self, hashes: np.ndarray) -> np.ndarray:
+        """Spread hashes over the bits; a product is much faster than a remainder."""
+        return (hashes >> np.uint64(32)) * self.size >> np.uint64(32)
+
     def hashes(self, keys: np.ndarray, tag: int) -> tuple[np.ndarray, np.ndarray]:
         first = mix(keys + np.uint64(tag * 0x9E3779B97F4A7C15 % 2**64))
         return first, mix(first) | np.uint64(1)
@@ -175,13 +198,17 @@ class WordPairModel:
     def ask(self, words: np.ndarray, by_word: bool = False) -> Asked:
         """Within a shard, pairs are in the order of their keys, or else of their first words."""
         # Every text ends with an end token, which also precedes its first word.
-        before = np.r_[np.uint64(xxhash.xxh3_64_intdigest(END)), words[:-1]][: words.size]
-        keys, first, place, times = np.unique(
-            pair_keys(before, words), return_index=True, return_inverse=True, return_counts=True
-        )
-        before, after = before[first], words[first]
+        before = np.r_[END_HASH, words[:-1]][: words.size]
+        keys = pair_keys(before, words)
+        order, starts = side_by_side(keys)
+        times, first = np.diff(starts, append=keys.size), order[starts]
+        place = np.empty_like(order)
+        place[order] = np.repeat(np.arange(starts.size), times)
+        keys, before, after = keys[first], before[first], words[first]
         shard = self.shard_of(before, keys)
-        order = np.lexsort((before, shard)) if by_word else np.argsort(shard, kind="stable")
+        order = side_by_side(before)[0] if by_word else np.arange(keys.size)
+        # Short numbers are sorted by their digits, which is much faster.
+        order = order[np.argsort(shard[order].astype(np.min_scalar_type(self.shards)), kind="stable")]
         keys = held_keys(keys)
         new = np.empty_like(order)
         new[order] = np.arange(order.size)
@@ -278,8 +305,9 @@ def train(docs: DataFrame, text: str = "text") -> tuple[WordPairModel, DataFrame
         known = cloudpickle.loads(shared.value)
         keys, before = column_of(part["keys"]), column_of(part["before"], rising=True)
         times = column_of(part["times"], kind=np.int64)
-        distinct, first = np.unique(keys, return_index=True)
-        n = sums(keys, times)[1]
+        order, starts = side_by_side(keys << np.uint64(64 - KEY_BITS))
+        first, n = order[starts], np.add.reduceat(times[order], starts)
+        distinct = keys[first]
         held = LogFrequencyFilter(distinct, n)
         words, counts, taken = sums(before[first], n, held.count_of(held.level_of(n)) - DISCOUNT)
         at = find(known.words, words)
@@ -331,8 +359,8 @@ def scores(docs: DataFrame, model: WordPairModel, shards: DataFrame, id: str = "
                         out.write_batch(batch.slice(begin, end - begin))
                     yield pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["texts"])
 
-    def unpack(block: bytes) -> pa.Table:
-        return pa.ipc.open_stream(block).read_all().combine_chunks()
+    def unpack(block: bytes) -> pa.RecordBatch:
+        return pa.ipc.open_stream(block).read_next_batch()
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = cloudpickle.loads(shared.value)

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark import cloudpickle
@@ -236,6 +237,10 @@ def test_empty_lines_alone_are_no_repeated_run(spark):
     assert got == {0: texts[0], 1: texts[1], 2: "e\n"}
 
 
+def model_tokens(text):
+    return [*(text or "").encode().lower().split(), lm.END]
+
+
 @pytest.mark.parametrize("shard_tokens", [lm.SHARD_TOKENS, 300])
 def test_language_model_counts_exactly_and_sums_to_one(spark, monkeypatch, shard_tokens):
     monkeypatch.setattr(lm, "SHARD_TOKENS", shard_tokens)
@@ -244,7 +249,7 @@ def test_language_model_counts_exactly_and_sums_to_one(spark, monkeypatch, shard
     docs = docs_of(spark, texts)
     held = F.col("doc_id") % 7 == 2
     model, shards = lm.train(docs.filter(~held))
-    trained = [lm.tokens(t) for i, t in enumerate(texts) if i % 7 != 2]
+    trained = [model_tokens(t) for i, t in enumerate(texts) if i % 7 != 2]
     counts = Counter(w for t in trained for w in t)
     pairs = Counter(p for t in trained for p in zip([lm.END, *t], t))
     n, distinct = sum(counts.values()), len(counts)
@@ -258,7 +263,7 @@ def test_language_model_counts_exactly_and_sums_to_one(spark, monkeypatch, shard
     rows = lm.scores(docs, model, shards).collect()
     assert sorted(r.doc_id for r in rows) == list(range(len(texts)))
     for r in rows:
-        tokens = lm.tokens(texts[r.doc_id])
+        tokens = model_tokens(texts[r.doc_id])
         base = sum(math.log10((counts[w] + 1) / (n + distinct + 1)) for w in tokens)
         assert r.base_score == pytest.approx(base)
         assert (r.n_tokens, r.n_known) == (len(tokens), sum(w in counts for w in tokens))
@@ -278,6 +283,14 @@ def test_language_model_counts_exactly_and_sums_to_one(spark, monkeypatch, shard
         assert paired + left[word] == pytest.approx(1, abs=0.05)
 
 
+def test_language_model_splits_words_at_ascii_white_space_only():
+    texts = [None, "", " ", "A b", "\ta\x0b\x0cB \r\n", "\u00c4\u00a0x \u2003y a", "\x1c a\x00"]
+    for given in (texts, texts[3:5], []):
+        words, sizes = lm.word_hashes(pa.array([*texts, *given], pa.string())[len(texts):])
+        assert sizes.tolist() == [len(model_tokens(t)) for t in given]
+        assert words.tolist() == [xxhash.xxh3_64_intdigest(w) for t in given for w in model_tokens(t)]
+
+
 def test_language_model_keeps_single_pairs_of_a_large_corpus(spark):
     docs = docs_of(spark, ["x " * 1_500_000, "left right"])
     found = lm.scores(docs, *lm.train(docs)).filter("doc_id = 1").first()
