@@ -269,10 +269,10 @@ def read_entries_as_text(spark: SparkSession, out_dir: str, columns: list[str])
     options = dict(tsv.TSV_READ_OPTIONS, mode="PERMISSIVE")
     schema = StructType([StructField(c, StringType()) for c in columns])
     rows = spark.read.options(**options).schema(schema).csv(f"{out_dir.rstrip('/')}/?*{tsv.ENTRY_SUFFIX}")
-    return rows.select("*", _entry_person().alias("entry_person"))
+    return rows.select("*", entry_person().alias("entry_person"))
 
 
-def _entry_person() -> Column:
+def entry_person() -> Column:
     """The person whose entry a row was read from."""
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     return F.regexp_extract(path, r"/([^/]+)_hydrated\.tsv(/|$)", 1)
@@ -291,7 +291,7 @@ def output_inventory(spark: SparkSession, out_dir: str) -> DataFrame:
     if not entries.isEmpty():
         options = dict(tsv.TSV_READ_OPTIONS, mode="PERMISSIVE")
         rows = spark.read.options(**options).csv(f"{out_dir.rstrip('/')}/?*{tsv.ENTRY_SUFFIX}")
-        counts = rows.select(_entry_person().alias(PERSON)).groupBy(PERSON).agg(
+        counts = rows.select(entry_person().alias(PERSON)).groupBy(PERSON).agg(
             F.count(F.lit(1)).alias("n_rows")
         )
     if counts is None:
