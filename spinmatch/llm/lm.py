@@ -376,15 +376,19 @@ def scores(docs: DataFrame, model: WordPairModel, shards: DataFrame, id: str = "
 
     def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
         shard = cloudpickle.loads(held["held"][0].as_py()) if held.num_rows else None
-        out: tuple[list, ...] = ([], [], [])
-        for keys, words in zip(asked["keys"], asked["words"]):
-            keys, words = unpacked(keys.as_py(), True), unpacked(words.as_py(), True)
-            levels, counts, left = np.zeros(keys.size, np.int64), np.zeros(words.size), np.ones(words.size)
-            if shard:
-                at = find(shard.words, words)
-                levels, counts, left = shard.pairs.levels(keys), np.r_[shard.counts, 0.0][at], np.r_[shard.left, 1.0][at]
-            for column, value in zip(out, (levels, counts, left)):
-                column.append(packed(value))
+        # All blocks' questions are answered at once, as each probe has a fixed cost.
+        asked_keys, asked_words = (
+            [unpacked(x.as_py(), True) for x in asked[name]] for name in ("keys", "words")
+        )
+        keys, words = np.concatenate(asked_keys), np.concatenate(asked_words)
+        levels, counts, left = np.zeros(keys.size, np.int64), np.zeros(words.size), np.ones(words.size)
+        if shard:
+            at = find(shard.words, words)
+            levels, counts, left = shard.pairs.levels(keys), np.r_[shard.counts, 0.0][at], np.r_[shard.left, 1.0][at]
+        out = [
+            [packed(x) for x in np.split(values, np.cumsum([x.size for x in parts])[:-1])]
+            for values, parts in ((levels, asked_keys), (counts, asked_words), (left, asked_words))
+        ]
         return pa.table([asked["shard"], asked["block"], *(pa.array(c, pa.binary()) for c in out)],
                         names=["shard", "block", "levels", "counts", "left"])
 
