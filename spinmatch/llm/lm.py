@@ -309,7 +309,9 @@ def train(docs: DataFrame, text: str = "text") -> tuple[WordPairModel, DataFrame
         first, n = order[starts], np.add.reduceat(times[order], starts)
         distinct = keys[first]
         held = LogFrequencyFilter(distinct, n)
-        words, counts, taken = sums(before[first], n, held.count_of(held.level_of(n)) - DISCOUNT)
+        # Words are counted over all pairs, as those that the filter can't tell apart may begin differently.
+        words, counts = sums(before, times)
+        taken = np.bincount(find(words, before[first]), held.count_of(held.level_of(n)) - DISCOUNT, words.size)
         at = find(known.words, words)
         rare, frequent = at == known.words.size, at < known.words.size
         shard = Shard(held, words[rare], counts[rare].astype(np.float64), left_over(taken[rare], counts[rare]))

@@ -283,6 +283,18 @@ def test_language_model_counts_exactly_and_sums_to_one(spark, monkeypatch, shard
         assert paired + left[word] == pytest.approx(1, abs=0.05)
 
 
+def test_language_model_counts_words_exactly_though_its_filter_mixes_pairs_up(spark, monkeypatch):
+    monkeypatch.setattr(lm, "KEY_BITS", 8)
+    texts = random_texts(12, 40, [f"w{i}" for i in range(900)], 60)
+    docs = docs_of(spark, texts)
+    counts = Counter(w for t in texts for w in model_tokens(t))
+    size = sum(counts.values()) + len(counts) + 1
+    for r in lm.scores(docs, *lm.train(docs)).collect():
+        tokens = model_tokens(texts[r.doc_id])
+        assert r.n_known == len(tokens)
+        assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / size) for w in tokens), rel=1e-9)
+
+
 def test_language_model_splits_words_at_ascii_white_space_only():
     texts = [None, "", " ", "A b", "\ta\x0b\x0cB \r\n", "\u00c4\u00a0x \u2003y a", "\x1c a\x00"]
     for given in (texts, texts[3:5], []):
