@@ -90,7 +90,9 @@ def nearest_spellings(names: DataFrame, tracks: DataFrame, max_distance: int = M
     ).dropna().distinct()
     # Only the first hit of equally named tracks can win.
     hits = top1_hit(tracks).dropna(subset=KEY_COLUMNS)
-    candidates = _wanted_pieces(wanted, max_distance).join(_catalogue_pieces(hits, max_distance), "_id")
+    # Both sides have many more rows than their names, which size estimates miss: neither fits a broadcast.
+    pieces = _wanted_pieces(wanted, max_distance).hint("merge")
+    candidates = pieces.join(_catalogue_pieces(hits, max_distance), "_id")
     apart = [
         F.abs(F.length(a) - F.length(b)) for a, b in (("_artist", "key_artist"), ("_track", "key_track"))
     ]

@@ -53,6 +53,15 @@ def test_spellings_equal_brute_force_on_made_up_names(spark):
         }
 
 
+def test_pieces_of_names_are_never_broadcast(spark, capsys):
+    names = spark.createDataFrame([("Band", "Sonk")], "artistName string, trackName string")
+    got = nearest_spellings(names, spark.createDataFrame([("t1", "Song", None, "Band", 1)], TRACKS))
+    assert [r.distance for r in got.collect()] == [1]
+    got.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [_id" in plan and "Broadcast" not in plan
+
+
 def test_suggestions_equal_brute_force_on_the_small_tables(spark, small_root):
     plays, catalog = play_log(spark, small_root), Catalog.load(spark, small_root)
     got = suggest_missing_matches(plays, catalog).collect()
