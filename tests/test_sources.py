@@ -97,3 +97,14 @@ def test_names_with_spaces_plus_and_percent_survive(spark, scratch):
     assert listed == {name}
     read = history.read_history(spark, scratch, "main").collect()
     assert [r.file_name for r in read] == [name]
+
+
+def test_many_small_files_are_read_by_few_tasks_that_parse_each_once(spark, tmp_path):
+    folder = tmp_path / "main"
+    folder.mkdir()
+    for n in range(400):
+        (folder / f"P{n}_StreamingHistory_music_0.json").write_text('[{"trackName": "One", "msPlayed": 1}]')
+    plays = history.read_history(spark, str(tmp_path), "main")
+    assert plays.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+    assert plays._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+    assert plays.groupBy("trackName", "msPlayed").count().collect() == [("One", 1, 400)]
