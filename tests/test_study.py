@@ -233,3 +233,20 @@ def test_output_inventory_counts_committed_rows(spark, export_root, scratch, cat
     study.enrich_study(spark, export_root, out, catalog, log_summary=False)
     got = {r.personID: r.n_rows for r in study.output_inventory(spark, out).collect()}
     assert got == {"P1": 4, "P10": 4, "P3": 4, "P2": 0}
+
+
+def test_entries_hold_nothing_but_whole_part_files(spark, tmp_path):
+    import glob
+
+    rows = [("P1", 'a "b"\tc\nd', None, 1), ("P1", "", [], 2), ("Zoë %2F", "e", ["it's"], None)]
+    df = spark.createDataFrame(rows, "personID string, t string, g array<string>, n int")
+    out = str(tmp_path / "out")
+    assert sorted(tsv.write_per_person(df, out, order=["n"])) == ["P1", "Zoë %2F"]
+    tsv.write_entry(df.coalesce(1).sortWithinPartitions("n"), str(tmp_path / "pooled"))
+    assert sorted(os.listdir(out)) == ["P1_hydrated.tsv", "Zoë %2F_hydrated.tsv"]
+    parts = [os.path.join(out, entry, name) for entry in os.listdir(out) for name in os.listdir(os.path.join(out, entry))]
+    assert len(parts) == 2 and all(os.path.basename(p).startswith("part-") for p in parts)
+    # Cells are written as in a pooled entry.
+    pooled = open(glob.glob(str(tmp_path / "pooled" / "part-*"))[0], newline="").read().splitlines(keepends=True)
+    lines = [line for p in parts for line in open(p, newline="").read().splitlines(keepends=True)]
+    assert sorted(lines) == sorted([pooled[0], *pooled])
