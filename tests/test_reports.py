@@ -119,6 +119,24 @@ def test_stream_equals_batch_after_restart(spark, small_root, scratch):
     assert batch.select(cols).exceptAll(streamed.select(cols)).count() == 0
 
 
+def test_each_stream_batch_takes_few_jobs(spark, small_root, scratch):
+    watched = os.path.join(scratch, "in", "main")
+    os.makedirs(watched)
+
+    def jobs(n_files: int) -> int:
+        """Jobs of a stream that takes so many new files one by one."""
+        for i in range(n_files):
+            with open(os.path.join(watched, f"P{n_files}{i}_StreamingHistory_music_0.json"), "w", encoding="utf-8") as fh:
+                fh.write('[{"endTime": "2024-01-01 00:00", "artistName": "A", "trackName": "B", "msPlayed": 1}]')
+        query = exports.start_enrichment_stream(
+            spark, watched, Catalog.load(spark, small_root), f"{scratch}/out", f"{scratch}/ckpt", max_files_per_trigger=1
+        )
+        query.awaitTermination()
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId)))
+
+    assert jobs(5) - jobs(1) <= 4 * 8
+
+
 def test_match_level_counts_cover_every_play(spark, small_root):
     from spinmatch.operators.ranked import match_level_counts
 
